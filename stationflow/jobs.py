@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import marts, staging
+from stationflow.plans import marts, quality, reports, staging
 from stationflow.session import configure
 from stationflow.sources.tables import avail_records, station_records
 
@@ -75,3 +75,192 @@ def mart_station_availability(spark: SparkSession, base_dir: str) -> DataFrame:
 def mart_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekday-by-hour availability profile per station."""
     return marts.mart_demand_forecast(*_stg(spark, base_dir))
+
+
+# ---- reports on the staged series -----------------------------------------
+
+def availability_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings with the current attributes of their station."""
+    return reports.availability_enriched(*_stg(spark, base_dir))
+
+
+def time_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hour bucket, weekday and hour of day of each reading."""
+    return reports.time_parts(stg_availability(spark, base_dir))
+
+
+def rolling_24h_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing 24-hour mean of available bikes at every reading."""
+    return reports.rolling_24h_availability(stg_availability(spark, base_dir))
+
+
+def district_empty_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day, the ten districts where stations were most often empty."""
+    return reports.district_empty_rankings(availability_enriched(spark, base_dir))
+
+
+def cross_feed_station_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each station's latest availability record compared with its description."""
+    return reports.cross_feed_station_reconciliation(*_stg(spark, base_dir))
+
+
+def empty_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of consecutive runs in which a station had no bike."""
+    return reports.empty_episodes(stg_availability(spark, base_dir))
+
+
+def station_current_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live board of each station's latest reading."""
+    return reports.station_current_status(*_stg(spark, base_dir))
+
+
+def distinct_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Physical readings, stale repeats counted once."""
+    return reports.distinct_readings(stg_availability(spark, base_dir))
+
+
+def stale_sensor_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches where a station kept sending the same reading."""
+    return reports.stale_sensor_episodes(stg_availability(spark, base_dir))
+
+
+def reading_lag_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, how old the readings were when fetched."""
+    return reports.reading_lag_by_run(stg_availability(spark, base_dir))
+
+
+def missing_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours in which no availability run landed."""
+    return reports.missing_runs(avail_records(configure(spark), base_dir))
+
+
+def snapshot_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, stations reporting, new and missing."""
+    return reports.snapshot_completeness(stg_availability(spark, base_dir))
+
+
+def duplicate_loads_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw files loaded more than once or holding identical rows."""
+    configure(spark)
+    return reports.duplicate_loads_report(avail_records(spark, base_dir), station_records(spark, base_dir))
+
+
+def load_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per loaded file, the delay from run to load and out-of-order arrival."""
+    configure(spark)
+    return reports.load_latency_report(avail_records(spark, base_dir), station_records(spark, base_dir))
+
+
+def station_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity periods of each station's attributes."""
+    return reports.station_history_scd2(staging.type_stations(station_records(configure(spark), base_dir)))
+
+
+def station_asof_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings with the station version current at their run time."""
+    configure(spark)
+    stg = staging.stg_availability(avail_records(spark, base_dir))
+    return reports.station_asof_enrichment(stg, staging.stations_valid(station_records(spark, base_dir)))
+
+
+def district_hourly_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly availability per district from the station-hour mart."""
+    return reports.district_hourly_availability(mart_station_availability(spark, base_dir))
+
+
+def network_run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Network-wide totals per run."""
+    return reports.network_run_totals(stg_availability(spark, base_dir))
+
+
+def empty_full_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and day, the share of empty and full readings."""
+    return reports.empty_full_share_daily(stg_availability(spark, base_dir))
+
+
+def rebalancing_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district, the emptiest and fullest stations of the latest run."""
+    return reports.rebalancing_candidates(*_stg(spark, base_dir))
+
+
+def bike_flow_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated bike arrivals and departures per station and hour."""
+    return reports.bike_flow_hourly(stg_availability(spark, base_dir))
+
+
+def station_outage_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods when a station was uninstalled or not renting."""
+    return reports.station_outage_periods(stg_availability(spark, base_dir))
+
+
+def station_uptime_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and day, the share of runs fully in service."""
+    return reports.station_uptime_daily(stg_availability(spark, base_dir))
+
+
+def electric_share_by_district_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of available bikes that are electric, per district and day."""
+    return reports.electric_share_by_district_daily(*_stg(spark, base_dir))
+
+
+def consistency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station, readings whose counts contradict each other or the capacity."""
+    return reports.consistency_report(*_stg(spark, base_dir))
+
+
+def orphan_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations reporting availability with no dimension row."""
+    return reports.orphan_readings(*_stg(spark, base_dir))
+
+
+def station_feed_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station-feed version, stations added, removed or changed."""
+    return reports.station_feed_diff(staging.type_stations(station_records(configure(spark), base_dir)))
+
+
+def weekly_profile_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median bike count per station, weekday and hour."""
+    return reports.weekly_profile_median(stg_availability(spark, base_dir))
+
+
+def peak_demand_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station, the hour of day with the fewest bikes on average."""
+    return reports.peak_demand_hour(stg_availability(spark, base_dir))
+
+
+def hourly_rollup_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly bikes and readings at network, district and station level."""
+    return reports.hourly_rollup_cube(mart_station_availability(spark, base_dir))
+
+
+def daily_station_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and day: readings, bike range, means and hours with data."""
+    return reports.daily_station_summary(stg_availability(spark, base_dir))
+
+
+def hourly_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete hourly series per station with the last mean carried forward."""
+    return reports.hourly_gap_fill(mart_station_availability(spark, base_dir))
+
+
+def record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Availability records lacking a station code or bike count, with the reason."""
+    return reports.record_quarantine(avail_records(configure(spark), base_dir))
+
+
+# ---- data-quality checks ----------------------------------------------------
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null counts per typed availability column."""
+    return quality.check_not_null(availability_typed(spark, base_dir))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated station codes in the raw station records and in the dimension."""
+    configure(spark)
+    return quality.check_unique(stations_typed(spark, base_dir), stg_stations(spark, base_dir))
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time parts in range and flags in OUI or NON."""
+    return quality.check_accepted_values(time_parts(spark, base_dir), avail_records(spark, base_dir))
