@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import marts, quality, reports, staging
-from stationflow.session import configure
-from stationflow.sources.tables import avail_records, station_records
+from stationflow.plans import landing, marts, quality, reports, staging
+from stationflow.session import configure, scratch_dir
+from stationflow.sinks import tables
+from stationflow.sources import landed, raw
+from stationflow.sources.tables import avail_records, landed_files, station_records
 
 
 def _stg(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -244,8 +246,12 @@ def hourly_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Availability records lacking a station code or bike count, with the reason."""
-    return reports.record_quarantine(avail_records(configure(spark), base_dir))
+    """Set aside availability records lacking a station code or bike count, with the reason.
+
+    The failing rows are written to a quarantine table; staging reads only the
+    rows that pass (the same validity rule)."""
+    quarantined = reports.record_quarantine(avail_records(configure(spark), base_dir))
+    return tables.materialize(spark, quarantined, f"{scratch_dir(spark, 'quarantine')}/avail_records")
 
 
 # ---- data-quality checks ----------------------------------------------------
@@ -264,3 +270,102 @@ def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time parts in range and flags in OUI or NON."""
     return quality.check_accepted_values(time_parts(spark, base_dir), avail_records(spark, base_dir))
+
+
+# ---- landed documents -------------------------------------------------------
+
+def flatten_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record of every landed document."""
+    return landed.flatten_records(landed_files(configure(spark), base_dir))
+
+
+def availability_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Availability records of the landed documents in the declared schema."""
+    return landed.availability_feed(landed_files(configure(spark), base_dir))
+
+
+def station_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station records of the landed documents in the declared schema."""
+    return landed.station_feed(landed_files(configure(spark), base_dir))
+
+
+def landed_stg_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The availability staging series built straight from landed documents."""
+    docs = landed_files(configure(spark), base_dir)
+    return staging.stg_availability(landed.availability_records_from_landed(docs))
+
+
+def landed_stg_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The station dimension built straight from landed documents of both feeds."""
+    docs = landed_files(configure(spark), base_dir)
+    return staging.stg_stations(landed.station_records_from_landed(docs), landed.availability_records_from_landed(docs))
+
+
+def landed_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, loads, records and repeated loads per feed and day."""
+    return landed.landed_file_inventory(landed_files(configure(spark), base_dir))
+
+
+def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Undeclared record keys and declared keys that records lack."""
+    return landed.schema_drift_report(landed_files(configure(spark), base_dir))
+
+
+def json_number_coercion_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How numeric fields arrive in landed documents."""
+    return landed.json_number_coercion_report(landed_files(configure(spark), base_dir))
+
+
+def check_non_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files whose current version holds no records."""
+    return landed.check_non_empty(landed_files(configure(spark), base_dir))
+
+
+def document_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate landed documents; quarantine the invalid ones and load only valid ones.
+
+    Invalid documents go to a quarantine table with their reason, valid ones to
+    the raw tables; the validation result itself is returned."""
+    docs = landed_files(configure(spark), base_dir)
+    root = scratch_dir(spark, "document_validation")
+    checked = tables.materialize(spark, landed.document_validation(docs), f"{root}/validation")
+    keyed = docs.join(checked.select("source_file", "loaded_at", "valid", "reason").distinct(), ["source_file", "loaded_at"])
+    tables.overwrite(keyed.where(~keyed.valid).select("source_file", "loaded_at", "reason", "body"), f"{root}/quarantine")
+    raw.write_raw_tables(keyed.where(keyed.valid).select("source_file", "loaded_at", "body"), f"{root}/raw")
+    return checked
+
+
+def raw_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load landed documents into the two raw tables and summarise each raw row."""
+    docs = landed_files(configure(spark), base_dir)
+    paths = raw.write_raw_tables(docs, scratch_dir(spark, "raw"), mode="overwrite")
+    parts = [raw.raw_summary(tables.read(spark, paths[feed]), feed) for feed in raw.RAW_TABLES]
+    return parts[0].unionByName(parts[1])
+
+
+# ---- landing ----------------------------------------------------------------
+
+def snapshot_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed availability file, its envelope summary."""
+    return landing.snapshot_envelope(avail_records(configure(spark), base_dir))
+
+
+def landing_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hour- and day-partitioned landing paths of every run."""
+    return landing.landing_paths(avail_records(configure(spark), base_dir))
+
+
+def _land(spark: SparkSession, documents: DataFrame, name: str) -> DataFrame:
+    root = scratch_dir(spark, name)
+    written = landing.land_documents(documents, f"{root}/landing", name)
+    return tables.materialize(spark, written, f"{root}/manifest")
+
+
+def ingest_availability_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land every fetched availability file as one JSON envelope in its hour folder."""
+    return _land(spark, landing.availability_documents(avail_records(configure(spark), base_dir)), "availability")
+
+
+def ingest_station_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land station runs as one JSON document per day file, the day's last run winning."""
+    return _land(spark, landing.station_documents(station_records(configure(spark), base_dir)), "stations")
