@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import landing, marts, quality, reports, staging
+from stationflow.plans import incremental, landing, marts, quality, refresh, reports, staging
 from stationflow.session import configure, scratch_dir
 from stationflow.sinks import tables
 from stationflow.sources import landed, raw
@@ -369,3 +369,55 @@ def ingest_availability_snapshot(spark: SparkSession, base_dir: str) -> DataFram
 def ingest_station_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land station runs as one JSON document per day file, the day's last run winning."""
     return _land(spark, landing.station_documents(station_records(configure(spark), base_dir)), "stations")
+
+
+# ---- publishing and incremental maintenance ---------------------------------
+
+def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild and publish staging and both marts, then run the quality suite."""
+    configure(spark)
+    return refresh.full_refresh(spark, avail_records(spark, base_dir), station_records(spark, base_dir), scratch_dir(spark, "warehouse"))
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the four relations, then run the seventeen declared checks on them."""
+    configure(spark)
+    published = refresh.publish(spark, avail_records(spark, base_dir), station_records(spark, base_dir), scratch_dir(spark, "warehouse"))
+    return refresh.run_quality(spark, published)
+
+
+def station_dim_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert station files into a stored current-station table, one load day at a time."""
+    return incremental.station_dim_merge(spark, station_records(configure(spark), base_dir), scratch_dir(spark, "station_dim"))
+
+
+def mart_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the hourly mart current batch by batch, recomputing only touched station-hours."""
+    configure(spark)
+    return incremental.mart_incremental_refresh(
+        spark, avail_records(spark, base_dir), station_records(spark, base_dir), scratch_dir(spark, "incremental_mart")
+    )
+
+
+def mart_partitioned_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the hourly mart partitioned by UTC day and report each partition."""
+    path = f"{scratch_dir(spark, 'export')}/mart_station_availability"
+    incremental.export_partitioned(mart_station_availability(spark, base_dir), path)
+    return incremental.partition_report(spark, path)
+
+
+def backfill_hour_range(
+    spark: SparkSession, base_dir: str, start: str = "2026-03-05 00:00:00", end: str = "2026-03-07 00:00:00"
+) -> DataFrame:
+    """Rebuild the stored hourly mart for the hours in ``[start, end)`` (UTC) only.
+
+    The stored mart is first exported partitioned by day; the backfill then
+    rewrites only the day partitions the range touches."""
+    configure(spark)
+    root = scratch_dir(spark, "backfill")
+    stg_a, stg_s = _stg(spark, base_dir)
+    stg_a = tables.materialize(spark, stg_a, f"{root}/stg_availability")
+    stg_s = tables.materialize(spark, stg_s, f"{root}/stg_stations")
+    path = f"{root}/mart_station_availability"
+    incremental.export_partitioned(marts.mart_station_availability(stg_a, stg_s), path)
+    return incremental.backfill_hours(spark, stg_a, stg_s, path, start, end, f"{root}/backfill_staging")
