@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import incremental, landing, marts, quality, refresh, reports, staging
+from stationflow.plans import incremental, landing, marts, neighbours, quality, refresh, reports, sketches, staging
 from stationflow.session import configure, scratch_dir
 from stationflow.sinks import tables
 from stationflow.sources import landed, raw
@@ -421,3 +421,25 @@ def backfill_hour_range(
     path = f"{root}/mart_station_availability"
     incremental.export_partitioned(marts.mart_station_availability(stg_a, stg_s), path)
     return incremental.backfill_hours(spark, stg_a, stg_s, path, start, end, f"{root}/backfill_staging")
+
+
+# ---- sketches and neighbours -------------------------------------------------
+
+def approx_distinct_stations_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct reporting stations per event-time hour."""
+    return sketches.approx_distinct_stations_hourly(availability_valid(spark, base_dir))
+
+
+def approx_bikes_quantiles_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of available bikes per district."""
+    return sketches.approx_bikes_quantiles_by_district(availability_enriched(spark, base_dir))
+
+
+def approx_top_stations_by_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The station codes with the most raw availability rows."""
+    return sketches.approx_top_stations_by_rows(avail_records(configure(spark), base_dir))
+
+
+def station_nearest_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each station, its five nearest other stations by great-circle distance."""
+    return neighbours.nearest_stations(stg_stations(spark, base_dir), k=5)
