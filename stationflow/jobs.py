@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import incremental, landing, marts, neighbours, quality, refresh, reports, sketches, staging
+from stationflow.plans import forecast, incremental, landing, marts, neighbours, quality, refresh, reports, sketches, staging
 from stationflow.session import configure, scratch_dir
 from stationflow.sinks import tables
 from stationflow.sources import landed, raw
@@ -443,3 +443,15 @@ def approx_top_stations_by_rows(spark: SparkSession, base_dir: str) -> DataFrame
 def station_nearest_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each station, its five nearest other stations by great-circle distance."""
     return neighbours.nearest_stations(stg_stations(spark, base_dir), k=5)
+
+
+# ---- learned models ----------------------------------------------------------
+
+def demand_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast hourly bike availability per station for the last two days of history."""
+    return forecast.forecast_last_days(stg_availability(spark, base_dir))
+
+
+def empty_risk_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk that each station is empty at its next run, learned from history."""
+    return forecast.empty_risk(*_stg(spark, base_dir))
