@@ -14,9 +14,23 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
+_EXTRA: list[Path] = []
+
+
+def add_search_dir(path: str | Path) -> None:
+    """Also look for statements in ``path`` (for SQL kept beside code outside the package)."""
+    p = Path(path).resolve()
+    if p not in _EXTRA:
+        _EXTRA.append(p)
+        _files.cache_clear()
+
+
 @cache
 def _files() -> dict[str, Path]:
-    return {p.stem: p for p in _ROOT.rglob("*.sql")}
+    found = {p.stem: p for p in _ROOT.rglob("*.sql")}
+    for extra in _EXTRA:
+        found.update({p.stem: p for p in extra.rglob("*.sql")})
+    return found
 
 
 def names() -> list[str]:

@@ -33,13 +33,33 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _latest_version(root: str) -> int:
+    """The highest ``v<n>`` folder under ``root`` whose write completed (has ``_SUCCESS``)."""
+    import pyarrow.fs as pafs
+
+    from stationflow.sinks.documents import _filesystem
+
+    fs, base = _filesystem(root)
+    found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    best = 0
+    for info in found:
+        name = info.base_name
+        if info.type == pafs.FileType.Directory and name.startswith("v") and name[1:].isdigit():
+            if fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
+                best = max(best, int(name[1:]))
+    return best
+
+
 class VersionedTable:
-    """A table stored as ``<root>/v<n>`` folders; the highest complete version is current."""
+    """A table stored as ``<root>/v<n>`` folders; the highest complete version is current.
+
+    The current version is discovered from storage, so a restarted job picks up
+    where the last completed write left off."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
+        self.version = _latest_version(self.root)
 
     def path(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
