@@ -18,6 +18,7 @@ from stationflow.functions import haversine_m, hour_bucket, hour_of_day, weekday
 from stationflow.operators.dimension import attach_dimension
 from stationflow.operators.islands import label_islands, next_value
 from stationflow.operators.latest import latest_per_key, top_n_per_key
+from stationflow.plans.staging import load_order, station_content_order
 
 _HOUR_US = 3_600_000_000
 _DAY_US = 24 * _HOUR_US
@@ -339,7 +340,7 @@ def station_history_scd2(typed_stations: DataFrame) -> DataFrame:
     versions = latest_per_key(
         typed_stations.where(F.col("station_id").isNotNull()),
         ["station_id", "ingested_at"],
-        [F.col("loaded_at").desc(), F.col("source_file").desc(), F.col("pos").asc()],
+        [*load_order(), *station_content_order()],
     ).select("station_id", "station_name", "capacity", "latitude", "longitude", "ingested_at")
     w = Window.partitionBy("station_id").orderBy("ingested_at")
     attrs = ["station_name", "capacity", "latitude", "longitude"]
@@ -518,7 +519,7 @@ def station_feed_diff(typed_stations: DataFrame) -> DataFrame:
     members = latest_per_key(
         typed_stations.where(F.col("station_id").isNotNull()),
         ["ingested_at", "station_id"],
-        [F.col("loaded_at").desc(), F.col("source_file").desc(), F.col("pos").asc()],
+        [*load_order(), *station_content_order()],
     ).join(versions, "ingested_at").select(
         "v", "station_id", F.struct("station_name", "capacity", "longitude", "latitude").alias("attrs")
     )
@@ -631,7 +632,7 @@ def station_asof_enrichment(stg: DataFrame, valid_stations: DataFrame) -> DataFr
     versions = latest_per_key(
         valid_stations,
         ["station_id", "ingested_at"],
-        [F.col("loaded_at").desc(), F.col("source_file").desc(), F.col("pos").asc()],
+        [*load_order(), *station_content_order()],
     ).select(
         "station_id",
         F.col("ingested_at").alias("t"),

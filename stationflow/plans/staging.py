@@ -44,6 +44,38 @@ def load_order() -> list:
     return [F.col("loaded_at").desc(), F.col("source_file").desc(), F.col("pos").asc()]
 
 
+def reading_content_order() -> list:
+    """Final tie-break between non-identical copies that agree on every ranking key, so that a
+    rerun always keeps the same row: larger counts and set values first, then names."""
+    return [
+        F.col("bikes_available").desc_nulls_last(),
+        F.col("docks_available").desc_nulls_last(),
+        F.col("mechanical_bikes").desc_nulls_last(),
+        F.col("electric_bikes").desc_nulls_last(),
+        F.col("is_installed").desc_nulls_last(),
+        F.col("is_renting").desc_nulls_last(),
+        F.col("is_returning").desc_nulls_last(),
+        F.col("station_name").asc_nulls_last(),
+        F.col("latitude").desc_nulls_last(),
+        F.col("longitude").desc_nulls_last(),
+    ]
+
+
+def station_content_order() -> list:
+    """Final tie-break between non-identical station copies that agree on every ranking key."""
+    return [
+        F.col("station_name").asc_nulls_last(),
+        F.col("capacity").desc_nulls_last(),
+        F.col("latitude").desc_nulls_last(),
+        F.col("longitude").desc_nulls_last(),
+    ]
+
+
+def station_version_order() -> list:
+    """Rank of station versions: latest envelope time, then load order, then content."""
+    return [F.col("ingested_at").desc(), *load_order(), *station_content_order()]
+
+
 def type_availability(records: DataFrame) -> DataFrame:
     """Cast and rename availability records into the staging shape, keeping lineage columns."""
     return records.select(
@@ -83,7 +115,7 @@ def availability_valid(records: DataFrame) -> DataFrame:
 def dedup_readings(valid: DataFrame) -> DataFrame:
     """One reading per (station, run): latest event time first (a missing time ranks first),
     then the later load, the greater file name and the lower position."""
-    order = [F.col("updated_at").desc_nulls_first(), *load_order()]
+    order = [F.col("updated_at").desc_nulls_first(), *load_order(), *reading_content_order()]
     return latest_per_key(valid, ["station_id", "ingested_at"], order)
 
 
@@ -121,7 +153,7 @@ def stations_valid(records: DataFrame) -> DataFrame:
 
 def latest_station_versions(valid: DataFrame) -> DataFrame:
     """Per station the version with the latest envelope time (then load order)."""
-    return latest_per_key(valid, ["station_id"], [F.col("ingested_at").desc(), *load_order()])
+    return latest_per_key(valid, ["station_id"], station_version_order())
 
 
 def stations_latest(records: DataFrame) -> DataFrame:
@@ -140,7 +172,8 @@ def district_lookup(avail_records: DataFrame) -> DataFrame:
         "source_file",
         "pos",
     )
-    return latest_per_key(rows, ["station_id"], load_order()).select("station_id", "city_district")
+    order = [*load_order(), F.col("city_district").asc_nulls_last()]
+    return latest_per_key(rows, ["station_id"], order).select("station_id", "city_district")
 
 
 def stg_stations(station_records: DataFrame, avail_records: DataFrame) -> DataFrame:

@@ -8,4 +8,5 @@ FROM (
   FROM station_records
   WHERE stationcode IS NOT NULL AND capacity > 0
 ) t
-QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY ingested_at DESC, loaded_at DESC, source_file DESC, pos ASC) = 1
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY ingested_at DESC, loaded_at DESC, source_file DESC, pos ASC,
+                                    station_name ASC NULLS LAST, capacity DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST) = 1

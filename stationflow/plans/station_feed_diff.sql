@@ -6,7 +6,8 @@ WITH versions AS (
   SELECT v.v, t.station_id, t.station_name, t.capacity, t.longitude, t.latitude
   FROM stations_typed t JOIN versions v USING (ingested_at)
   WHERE t.station_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY t.ingested_at, t.station_id ORDER BY t.loaded_at DESC, t.source_file DESC, t.pos ASC) = 1
+  QUALIFY row_number() OVER (PARTITION BY t.ingested_at, t.station_id ORDER BY t.loaded_at DESC, t.source_file DESC, t.pos ASC,
+                             t.station_name ASC NULLS LAST, t.capacity DESC NULLS LAST, t.latitude DESC NULLS LAST, t.longitude DESC NULLS LAST) = 1
 )
 SELECT ver.ingested_at AS version_at,
        (SELECT count(*) FROM m WHERE m.v = ver.v) AS stations,

@@ -3,7 +3,8 @@
 WITH v AS (
   SELECT station_id, station_name, capacity, latitude, longitude, ingested_at FROM stations_typed
   WHERE station_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY station_id, ingested_at ORDER BY loaded_at DESC, source_file DESC, pos ASC) = 1
+  QUALIFY row_number() OVER (PARTITION BY station_id, ingested_at ORDER BY loaded_at DESC, source_file DESC, pos ASC,
+                                                           station_name ASC NULLS LAST, capacity DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST) = 1
 ), m AS (
   SELECT *, CASE WHEN lag(ingested_at) OVER w IS NULL
                    OR lag(station_name) OVER w IS DISTINCT FROM station_name
