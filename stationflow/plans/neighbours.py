@@ -4,11 +4,14 @@ Stations are first collapsed into *sites* (distinct coordinates), keeping the
 site's station count and its few smallest station ids: at most ``k + 1`` ids
 of any site can ever be chosen, so a site holding a large share of the
 stations costs no more than any other.  Sites are bucketed on a lat/lon grid
-and each site is compared only with the sites in the block of cells around
-its own.  A site is settled once the sites found inside its block already
-hold enough stations and the farthest one needed is closer than any point
-outside the block can be (a lower bound from the haversine formula);
-unsettled sites retry with a block twice as wide.  The result is exact, ties
+and each site is compared only with the sites in the 3 x 3 block of cells
+around its own.  A site is settled once the sites found inside its block
+already hold enough stations and the farthest one needed is closer than any
+point outside the block can be (a lower bound from the haversine formula).
+Unsettled sites -- isolated ones -- retry on a grid with cells twice as large,
+so each round emits nine cell keys per pending site however far its
+neighbours are (each round starts from a checkpointed table, so lineage does
+not grow).  The result is exact, ties
 broken by the smaller neighbour id.
 """
 
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import EARTH_RADIUS_M, haversine_m
+from stationflow.session import shared_root
 
 # Target number of sites per occupied grid cell when the cell size is derived from the data.
 SITES_PER_CELL = 8
@@ -51,7 +55,8 @@ def _outside_bound_m(ring: int, cell_deg: float, max_abs_lat: float) -> float:
 
 def nearest_stations(stations: DataFrame, k: int = 5, cell_deg: float | None = None) -> DataFrame:
     """For each located station, its ``k`` nearest other stations: ``station_id, rank, neighbour_id, distance_m``."""
-    sites = _sites(stations, k).persist()
+    shared_root(stations.sparkSession)
+    sites = _sites(stations, k).checkpoint()
     stats = sites.agg(
         F.count(F.lit(1)).alias("sites"),
         F.min("lat").alias("lat0"),
@@ -66,22 +71,22 @@ def nearest_stations(stations: DataFrame, k: int = 5, cell_deg: float | None = N
     extent = max(stats["lat1"] - stats["lat0"], stats["lon1"] - stats["lon0"], 1e-9)
     if cell_deg is None:
         cell_deg = max(extent * math.sqrt(SITES_PER_CELL / stats["sites"]), 1e-6)
-    cells_across = math.ceil(extent / cell_deg) + 1
 
-    gridded = sites.withColumn("ci", F.floor(F.col("lat") / cell_deg)).withColumn("cj", F.floor(F.col("lon") / cell_deg))
-    others = gridded.select(
-        F.col("site").alias("t_site"), F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
-        F.col("n").alias("t_n"), F.col("ids").alias("t_ids"), F.col("ci").alias("t_ci"), F.col("cj").alias("t_cj"),
-    )
-    pending = gridded.select("site", "lat", "lon", "n", "ci", "cj")
+    pending = sites.select("site", "lat", "lon", "n")
     settled = []
-    ring = 1
+    cell = cell_deg
     while True:
-        covers_all = ring >= cells_across
-        bound = _outside_bound_m(ring, cell_deg, stats["max_abs_lat"] + (ring + 1) * cell_deg)
-        offsets = F.sequence(F.lit(-ring), F.lit(ring))
+        covers_all = cell >= extent
+        bound = _outside_bound_m(1, cell, stats["max_abs_lat"] + 2 * cell)
+        others = sites.select(
+            F.col("site").alias("t_site"), F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
+            F.col("n").alias("t_n"), F.col("ids").alias("t_ids"),
+            F.floor(F.col("lat") / cell).alias("t_ci"), F.floor(F.col("lon") / cell).alias("t_cj"),
+        )
+        offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
         block = (
-            pending.select("site", "lat", "lon", "n", "ci", "cj", F.explode(offsets).alias("di"))
+            pending.select("site", "lat", "lon", "n", F.floor(F.col("lat") / cell).alias("ci"),
+                           F.floor(F.col("lon") / cell).alias("cj"), F.explode(offsets).alias("di"))
             .select("site", "lat", "lon", "n", (F.col("ci") + F.col("di")).alias("t_ci"), "cj", F.explode(offsets).alias("dj"))
             .select("site", "lat", "lon", "n", "t_ci", (F.col("cj") + F.col("dj")).alias("t_cj"))
         )
@@ -110,20 +115,22 @@ def nearest_stations(stations: DataFrame, k: int = 5, cell_deg: float | None = N
             pairs.join(done, "site")
             .where((F.col("need") > 0) & (F.col("d_star").isNull() | (F.col("d") <= F.col("d_star"))))
             .select("site", "t_ids", "d")
-            .persist()
+            .checkpoint()
         )
-        chosen.count()
         settled.append(chosen)
         remaining = status.where(~F.col("done")).select("site")
         if covers_all or remaining.isEmpty():
             break
-        pending = pending.join(remaining, "site", "left_semi").persist()
-        ring *= 2
+        # Each round starts from stored rows, so plans do not grow with the number of rounds.
+        pending = pending.join(remaining, "site", "left_semi").checkpoint()
+        pairs.unpersist()
+        status.unpersist()
+        cell *= 2
 
     chosen = settled[0]
     for part in settled[1:]:
         chosen = chosen.unionByName(part)
-    own = gridded.select("site", F.col("ids").alias("t_ids"), F.lit(0.0).alias("d"))
+    own = sites.select("site", F.col("ids").alias("t_ids"), F.lit(0.0).alias("d"))
     candidates = own.unionByName(chosen).select("site", F.explode("t_ids").alias("neighbour_id"), "d")
     members = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "station_id", F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("site")

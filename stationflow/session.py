@@ -37,6 +37,7 @@ def build_session(master: str = "local[*]", app_name: str = "stationflow", **con
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.driver.memory": "8g",
     }
     defaults.update(REQUIRED_CONF)
     defaults.update(conf)
