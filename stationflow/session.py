@@ -38,6 +38,8 @@ def build_session(master: str = "local[*]", app_name: str = "stationflow", **con
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "8g",
+        # Small local tables: let one file split into several scan tasks.
+        "spark.sql.files.openCostInBytes": "1048576",
     }
     defaults.update(REQUIRED_CONF)
     defaults.update(conf)
