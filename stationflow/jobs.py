@@ -324,15 +324,15 @@ def check_non_empty(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate landed documents; quarantine the invalid ones and load only valid ones.
 
-    Invalid documents go to a quarantine table with their reason, valid ones to
-    the raw tables; the validation result itself is returned."""
+    The checked documents are stored once; invalid ones then go to a quarantine
+    table with their reason and valid ones to the raw tables, both read from
+    that stored copy.  The validation result itself is returned."""
     docs = landed_files(configure(spark), base_dir)
     root = scratch_dir(spark, "document_validation")
-    checked = tables.materialize(spark, landed.document_validation(docs), f"{root}/validation")
-    keyed = docs.join(checked.select("source_file", "loaded_at", "valid", "reason").distinct(), ["source_file", "loaded_at"])
-    tables.overwrite(keyed.where(~keyed.valid).select("source_file", "loaded_at", "reason", "body"), f"{root}/quarantine")
-    raw.write_raw_tables(keyed.where(keyed.valid).select("source_file", "loaded_at", "body"), f"{root}/raw")
-    return checked
+    checked = tables.materialize(spark, landed.validate_documents(docs), f"{root}/validated")
+    tables.overwrite(checked.where(~checked.valid).select("source_file", "loaded_at", "reason", "body"), f"{root}/quarantine")
+    raw.write_raw_tables(checked.where(checked.valid).select("source_file", "loaded_at", "body"), f"{root}/raw")
+    return checked.select(*landed.VALIDATION_COLUMNS)
 
 
 def raw_load(spark: SparkSession, base_dir: str) -> DataFrame:
