@@ -68,3 +68,33 @@ def test_status_and_alerts_stream_equal_batch(spark, scratch):
     assert_same_rows(job.current_status().toPandas(), jobs.station_current_status(spark, folder).toPandas())
     batch_alerts = empty_alerts(jobs.stg_availability(spark, folder))
     assert_same_rows(job.current_alerts().toPandas(), batch_alerts.toPandas())
+
+
+class _Pages:
+    """A made-up feed of ``n`` availability records."""
+
+    def __init__(self, n):
+        self.n = n
+
+    def __call__(self, feed, offset, limit):
+        return {"total_count": self.n, "results": [{"stationcode": f"{i:03d}", "numbikesavailable": i} for i in range(offset, min(self.n, offset + limit))]}
+
+
+def test_raw_ingest_from_landing_folder(spark, scratch):
+    import datetime as dt
+
+    from stationflow.plans import landing
+
+    root = f"{scratch}/landing"
+    landing.ingest_availability(spark, _Pages(30), dt.datetime(2026, 3, 1, 10), root, chunk_size=20)
+    ingest = RawIngest(spark, root, f"{scratch}/raw", f"{scratch}/ckpt", source_format="documents")
+    ingest.run()
+    landing.ingest_availability(spark, _Pages(5), dt.datetime(2026, 3, 1, 11), root, chunk_size=20)
+    ingest = RawIngest(spark, root, f"{scratch}/raw", f"{scratch}/ckpt", source_format="documents")
+    ingest.run()
+    rows = sorted((r.source_file, r.record_count, r.envelope_ingested_at) for r in ingest.summary().collect())
+    assert rows == [
+        ("raw/availability/2026/03/01/10/availability_20260301_100000_000.json", 20, "2026-03-01T10:00:00+00:00"),
+        ("raw/availability/2026/03/01/10/availability_20260301_100000_001.json", 10, "2026-03-01T10:00:00+00:00"),
+        ("raw/availability/2026/03/01/11/availability_20260301_110000_000.json", 5, "2026-03-01T11:00:00+00:00"),
+    ]
