@@ -355,7 +355,7 @@ def station_history_scd2(typed_stations: DataFrame) -> DataFrame:
         starts.withColumn("__period", F.sum("__start").over(running))
         .groupBy("station_id", "__period")
         .agg(
-            *[F.first(a).alias(a) for a in attrs],
+            *[F.min_by(a, "ingested_at").alias(a) for a in attrs],
             F.min("ingested_at").alias("valid_from"),
         )
     )

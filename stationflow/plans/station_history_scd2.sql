@@ -15,8 +15,8 @@ WITH v AS (
 ), p AS (
   SELECT *, sum(start) OVER (PARTITION BY station_id ORDER BY ingested_at) AS grp FROM m
 ), periods AS (
-  SELECT station_id, grp, arg_min(station_name, ingested_at) AS station_name, arg_min(capacity, ingested_at) AS capacity,
-         arg_min(latitude, ingested_at) AS latitude, arg_min(longitude, ingested_at) AS longitude, min(ingested_at) AS valid_from
+  SELECT station_id, grp, arg_min({'v': station_name}, ingested_at).v AS station_name, arg_min({'v': capacity}, ingested_at).v AS capacity,
+         arg_min({'v': latitude}, ingested_at).v AS latitude, arg_min({'v': longitude}, ingested_at).v AS longitude, min(ingested_at) AS valid_from
   FROM p GROUP BY station_id, grp
 )
 SELECT station_id, station_name, capacity, latitude, longitude, valid_from,
