@@ -220,6 +220,16 @@ def station_feed_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.station_feed_diff(staging.type_stations(station_records(configure(spark), base_dir)))
 
 
+def station_capacity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station, each change of declared capacity between station-feed versions."""
+    return reports.station_capacity_changes(staging.type_stations(station_records(configure(spark), base_dir)))
+
+
+def district_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district, weekday and hour of day: readings, mean bikes and mean fill ratio."""
+    return reports.district_daily_profile(*_stg(spark, base_dir))
+
+
 def weekly_profile_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median bike count per station, weekday and hour."""
     return reports.weekly_profile_median(stg_availability(spark, base_dir))

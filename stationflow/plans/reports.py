@@ -658,3 +658,58 @@ def station_asof_enrichment(stg: DataFrame, valid_stations: DataFrame) -> DataFr
         F.col("current.version_at").alias("version_at"),
         _ratio(F.col("bikes_available"), F.col("current.capacity")).alias("fill_ratio"),
     )
+
+
+def station_capacity_changes(typed_stations: DataFrame) -> DataFrame:
+    """Per station, every change of declared capacity between consecutive station-feed
+    versions in which the station appears; a capacity that becomes or stops being null
+    also counts, to surface data errors next to real dock expansions.
+
+    Each version contributes one record per station (the one the feed diff compares), so
+    the per-station window holds one row per version: it grows with the number of
+    versions, never with how many raw copies a station's records have."""
+    members = latest_per_key(
+        typed_stations.where(F.col("station_id").isNotNull() & F.col("ingested_at").isNotNull()),
+        ["ingested_at", "station_id"],
+        [*load_order(), *station_content_order()],
+    ).select("station_id", "ingested_at", "capacity")
+    previous = F.lag(F.struct(F.col("ingested_at").alias("at"), F.col("capacity").alias("capacity"))).over(
+        Window.partitionBy("station_id").orderBy("ingested_at")
+    )
+    return (
+        members.withColumn("prev", previous)
+        .where(F.col("prev").isNotNull() & ~F.col("capacity").eqNullSafe(F.col("prev.capacity")))
+        .select(
+            "station_id",
+            F.col("prev.at").alias("previous_at"),
+            F.col("ingested_at").alias("changed_at"),
+            F.col("prev.capacity").alias("previous_capacity"),
+            "capacity",
+            (F.col("capacity") - F.col("prev.capacity")).alias("capacity_delta"),
+        )
+    )
+
+
+def district_daily_profile(stg: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per district, weekday (0 = Sunday) and UTC hour of day over all history: stations
+    seen, readings, mean bikes and mean fill ratio (bikes over the station's current
+    capacity, over the readings whose station has one).  Readings without an event time
+    are left out; stations without a dimension row form the null district.
+
+    Readings are first summed per (station, weekday, hour) -- at most 168 rows per station,
+    so a busy station collapses map-side -- and only those sums meet the dimension."""
+    cells = stg.where(F.col("updated_at").isNotNull()).groupBy(
+        "station_id",
+        weekday_sunday0("updated_at").alias("day_of_week"),
+        hour_of_day("updated_at").alias("hour_of_day"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("bikes_available").alias("bikes"))
+    with_dim = attach_dimension(cells, stations, "station_id", ["city_district", "capacity"])
+    has_capacity = F.col("capacity").isNotNull()
+    return with_dim.groupBy("city_district", "day_of_week", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.sum("n").alias("readings"),
+        (F.sum("bikes") / F.sum("n")).alias("avg_bikes_available"),
+        (F.sum(F.when(has_capacity, F.col("bikes") / F.col("capacity"))) / F.sum(F.when(has_capacity, F.col("n")))).alias(
+            "avg_fill_ratio"
+        ),
+    )
