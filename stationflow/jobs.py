@@ -462,6 +462,11 @@ def demand_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_last_days(stg_availability(spark, base_dir))
 
 
+def forecast_accuracy_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and day of the forecast window, the error of the hourly forecast."""
+    return forecast.forecast_accuracy(stg_availability(spark, base_dir))
+
+
 def empty_risk_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk that each station is empty at its next run, learned from history."""
     return forecast.empty_risk(*_stg(spark, base_dir))

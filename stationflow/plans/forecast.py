@@ -176,3 +176,25 @@ def empty_risk(stg: DataFrame, stations: DataFrame) -> DataFrame:
         (F.col("label") == 1.0).alias("empty_next"),
         (F.col("ingested_at") > split).alias("held_out"),
     )
+
+
+def forecast_accuracy(readings: DataFrame) -> DataFrame:
+    """Per station and UTC date of the forecast window: hours forecast, mean absolute error,
+    bias (mean of forecast minus observed) and root-mean-square error of the hourly forecast
+    against the observed hourly mean bike counts.
+
+    Forecasts and observations meet on (station, hour): one row per station-hour on each
+    side, so the join and the per-station-day aggregate are bounded by stations x 48 hours."""
+    observed = hourly_targets(readings).select("station_id", "hour_bucket", "day", "target")
+    err = F.col("predicted_bikes") - F.col("target")
+    return (
+        forecast_last_days(readings)
+        .join(observed, ["station_id", "hour_bucket"])
+        .groupBy("station_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("hours"),
+            F.avg(F.abs(err)).alias("mae"),
+            F.avg(err).alias("bias"),
+            F.sqrt(F.avg(err * err)).alias("rmse"),
+        )
+    )

@@ -41,3 +41,32 @@ def test_empty_risk_separates_held_out_runs(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="empty_risk", labelCol="label").evaluate(held)
     assert auc > 0.8
     assert scored.count() == jobs.stg_availability(spark, table_set("sf0.01")).count()
+
+
+@pytest.mark.parametrize("table_set_name", ["sf0.001", "odd"])
+def test_forecast_accuracy_matches_a_direct_computation(spark, table_set_name):
+    import numpy as np
+
+    from stationflow import refsql
+    from tests.compare import assert_same_rows, duck
+
+    folder = table_set(table_set_name)
+    report = jobs.forecast_accuracy_report(spark, folder).toPandas()
+    predicted = jobs.demand_forecast_model(spark, folder).toPandas()
+    observed = duck(folder).execute(
+        f"WITH stg AS ({refsql.statement('stg_availability')}) "
+        "SELECT station_id, date_trunc('hour', updated_at) AS hour_bucket, avg(bikes_available) AS target "
+        "FROM stg WHERE updated_at IS NOT NULL GROUP BY 1, 2"
+    ).df()
+    observed["hour_bucket"] = observed["hour_bucket"].dt.tz_localize(None).astype("datetime64[us]")
+    predicted["hour_bucket"] = predicted["hour_bucket"].astype("datetime64[us]")
+    both = predicted.merge(observed, on=["station_id", "hour_bucket"])
+    both["err"] = both["predicted_bikes"] - both["target"]
+    both["day"] = both["hour_bucket"].dt.normalize()
+    expected = (
+        both.groupby(["station_id", "day"])
+        .agg(hours=("err", "size"), mae=("err", lambda e: e.abs().mean()), bias=("err", "mean"), rmse=("err", lambda e: np.sqrt((e * e).mean())))
+        .reset_index()
+    )
+    assert len(report) > 0
+    assert_same_rows(report, expected)
