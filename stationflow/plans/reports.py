@@ -546,8 +546,9 @@ def weekly_profile_median(stg: DataFrame) -> DataFrame:
     """Exact lower median of bikes per station, weekday and hour of day.
 
     ``percentile_disc(0.5)`` is the smallest value with at least half of the
-    readings at or below it; a group holds one station's readings of one
-    weekday-hour, bounded by the length of its history."""
+    readings at or below it.  The aggregate keeps one count per distinct value
+    and merges partial counts across the shuffle, so a group's state is bounded
+    by the station's range of bike counts, not by the length of its history."""
     return (
         timed(stg)
         .groupBy(
