@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import haversine_m, hour_bucket, hour_of_day, weekday_sunday0
 from stationflow.operators.dimension import attach_dimension
-from stationflow.operators.islands import label_islands, next_value
+from stationflow.operators.islands import label_islands
 from stationflow.operators.latest import latest_per_key, top_n_per_key
 from stationflow.plans.staging import load_order, station_content_order
 
@@ -36,6 +36,11 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den.isNotNull() & (den != 0), num.cast("double") / den.cast("double"))
 
 
+def _run_day() -> Column:
+    """Chunk for per-station sequence windows: a station's runs of one day share a task."""
+    return F.to_date("ingested_at")
+
+
 def timed(stg: DataFrame) -> DataFrame:
     """Readings with a known event time."""
     return stg.where(F.col("updated_at").isNotNull())
@@ -133,8 +138,10 @@ def cross_feed_station_reconciliation(stg: DataFrame, stations: DataFrame) -> Da
 def empty_episodes(stg: DataFrame) -> DataFrame:
     """Maximal stretches of consecutive runs with no bike, and when bikes came back."""
     rows = stg.select("station_id", "ingested_at", "bikes_available")
-    rows = next_value(rows, ["station_id"], "ingested_at", F.col("bikes_available") > 0, F.col("ingested_at"), "next_positive_at")
-    labelled = label_islands(rows, ["station_id"], ["ingested_at"], F.col("bikes_available") == 0)
+    labelled = label_islands(
+        rows, ["station_id"], "ingested_at", F.col("bikes_available") == 0, chunk=_run_day(),
+        next_when=F.col("bikes_available") > 0, next_of=F.col("ingested_at"), next_col="next_positive_at",
+    )
     return (
         labelled.where(F.col("island").isNotNull())
         .groupBy("station_id", "island")
@@ -191,7 +198,8 @@ def stale_sensor_episodes(stg: DataFrame) -> DataFrame:
     """Stretches of two or more consecutive runs that repeat the same event time."""
     rows = stg.select("station_id", "ingested_at", "updated_at")
     labelled = label_islands(
-        rows, ["station_id"], ["ingested_at"], F.col("updated_at").isNotNull(), value=F.col("updated_at")
+        rows, ["station_id"], "ingested_at", F.col("updated_at").isNotNull(), value=F.col("updated_at"),
+        chunk=_run_day(),
     )
     return (
         labelled.where(F.col("island").isNotNull())
@@ -441,8 +449,10 @@ def station_outage_periods(stg: DataFrame) -> DataFrame:
     """Periods when a station was uninstalled or not renting (null flags count as in service)."""
     out = F.coalesce(~F.col("is_installed"), F.lit(False)) | F.coalesce(~F.col("is_renting"), F.lit(False))
     rows = stg.select("station_id", "ingested_at", out.alias("out"))
-    rows = next_value(rows, ["station_id"], "ingested_at", ~F.col("out"), F.col("ingested_at"), "next_in_service")
-    labelled = label_islands(rows, ["station_id"], ["ingested_at"], F.col("out"))
+    labelled = label_islands(
+        rows, ["station_id"], "ingested_at", F.col("out"), chunk=_run_day(),
+        next_when=~F.col("out"), next_of=F.col("ingested_at"), next_col="next_in_service",
+    )
     return (
         labelled.where(F.col("island").isNotNull())
         .groupBy("station_id", "island")
