@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import haversine_m, hour_bucket, hour_of_day, weekday_sunday0
 from stationflow.operators.dimension import attach_dimension
-from stationflow.operators.islands import label_islands
+from stationflow.operators.islands import carry_forward, label_islands, previous_value
 from stationflow.operators.latest import latest_per_key, top_n_per_key
 from stationflow.plans.staging import load_order, station_content_order
 
@@ -432,11 +432,14 @@ def rebalancing_candidates(stg: DataFrame, stations: DataFrame, top: int = 5) ->
 
 def bike_flow_hourly(stg: DataFrame) -> DataFrame:
     """Bike arrivals and departures per station and hour from run-to-run changes."""
-    w = Window.partitionBy("station_id").orderBy("ingested_at")
-    deltas = stg.select(
+    rows = previous_value(
+        stg.select("station_id", "ingested_at", "bikes_available"),
+        ["station_id"], ["ingested_at"], F.col("bikes_available"), "previous_bikes", chunk=_run_day(),
+    )
+    deltas = rows.select(
         "station_id",
         "ingested_at",
-        (F.col("bikes_available") - F.lag("bikes_available", 1).over(w)).alias("delta"),
+        (F.col("bikes_available") - F.col("previous_bikes")).alias("delta"),
     ).where(F.col("delta").isNotNull())
     return deltas.groupBy("station_id", hour_bucket("ingested_at").alias("hour_bucket")).agg(
         F.coalesce(F.sum(F.when(F.col("delta") > 0, F.col("delta"))), F.lit(0)).cast("bigint").alias("arrivals"),
@@ -625,11 +628,14 @@ def hourly_gap_fill(mart: DataFrame) -> DataFrame:
     spans = rows.groupBy("station_id").agg(F.min("hour_bucket").alias("lo"), F.max("hour_bucket").alias("hi"))
     grid = spans.select("station_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_bucket"))
     filled = grid.join(rows, ["station_id", "hour_bucket"], "left")
-    w = Window.partitionBy("station_id").orderBy("hour_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
+    carried = carry_forward(
+        filled, ["station_id"], ["hour_bucket"], F.col("avg_bikes_available"), "bikes_available",
+        chunk=F.to_date("hour_bucket"),
+    )
+    return carried.select(
         "station_id",
         "hour_bucket",
-        F.last("avg_bikes_available", ignorenulls=True).over(w).alias("bikes_available"),
+        "bikes_available",
         F.col("avg_bikes_available").isNull().alias("carried"),
     )
 
@@ -658,8 +664,9 @@ def station_asof_enrichment(stg: DataFrame, valid_stations: DataFrame) -> DataFr
         F.lit(None).cast(versions.schema["version"].dataType).alias("version"),
         "bikes_available",
     )
-    w = Window.partitionBy("station_id").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = versions.unionByName(readings).withColumn("current", F.last("version", ignorenulls=True).over(w))
+    merged = carry_forward(
+        versions.unionByName(readings), ["station_id"], ["t", "kind"], F.col("version"), "current", chunk=F.to_date("t")
+    )
     return merged.where(F.col("kind") == 1).select(
         "station_id",
         F.col("t").alias("ingested_at"),
