@@ -72,20 +72,32 @@ def time_parts(stg: DataFrame) -> DataFrame:
 
 
 def rolling_24h_availability(stg: DataFrame) -> DataFrame:
-    """Trailing 24-hour count and mean of bikes at every timed reading, window (t - 24 h, t]."""
-    w = (
-        Window.partitionBy("station_id")
-        .orderBy(F.unix_micros("updated_at"))
-        .rangeBetween(-_DAY_US + 1, 0)
-    )
-    return timed(stg).select(
+    """Trailing 24-hour count and mean of bikes at every timed reading, window (t - 24 h, t].
+
+    The window runs per station and UTC day of the reading instead of over a
+    station's whole history: every reading is placed in its own day and, as a
+    halo copy, in the next day, so a day's rows see the previous 24 hours.  Only
+    the own-day rows are kept, so each reading appears once and each window task
+    holds at most two days of one station."""
+    micros = F.unix_micros("updated_at")
+    copies = timed(stg).select(
+        "station_id",
+        "ingested_at",
+        "updated_at",
+        "bikes_available",
+        micros.alias("__t"),
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("__halo"),
+    ).withColumn("__day", F.floor(F.col("__t") / F.lit(_DAY_US)) + F.col("__halo"))
+    w = Window.partitionBy("station_id", "__day").orderBy("__t").rangeBetween(-_DAY_US + 1, 0)
+    return copies.select(
         "station_id",
         "ingested_at",
         "updated_at",
         "bikes_available",
         F.count(F.lit(1)).over(w).alias("readings_24h"),
         F.avg("bikes_available").over(w).alias("mean_24h"),
-    )
+        "__halo",
+    ).where(F.col("__halo") == 0).drop("__halo")
 
 
 def district_empty_rankings(enriched: DataFrame, top: int = 10) -> DataFrame:
