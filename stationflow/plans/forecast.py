@@ -24,11 +24,12 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import hour_bucket, hour_of_day, weekday_sunday0
 from stationflow.operators.dimension import attach_dimension
+from stationflow.operators.islands import previous_value
 
 # Days of history right before a window that measure a station's recent level.
 RECENT_DAYS = 3
@@ -127,8 +128,13 @@ def forecast_last_days(readings: DataFrame) -> DataFrame:
 
 def risk_features(stg: DataFrame, stations: DataFrame) -> DataFrame:
     """Per reading: features known at the run, and whether the station's next run shows no bike."""
-    w = Window.partitionBy("station_id").orderBy("ingested_at")
     rows = attach_dimension(stg, stations, "station_id", ["capacity"])
+    # Previous and next reading per station, windowed per station and day.
+    day = F.unix_date(F.to_date("ingested_at"))
+    rows = previous_value(rows, ["station_id"], ["ingested_at"], F.col("bikes_available"), "__prev_bikes", chunk=day)
+    rows = previous_value(
+        rows, ["station_id"], [F.col("ingested_at").desc()], F.col("bikes_available"), "__next_bikes", chunk=-day
+    )
     hour = hour_of_day("ingested_at").cast("double")
     fill = F.coalesce(
         F.col("bikes_available") / F.col("capacity"),
@@ -138,12 +144,12 @@ def risk_features(stg: DataFrame, stations: DataFrame) -> DataFrame:
         "station_id",
         "ingested_at",
         "bikes_available",
-        (F.lead("bikes_available", 1).over(w) == 0).cast("double").alias("label"),
+        (F.col("__next_bikes") == 0).cast("double").alias("label"),
         F.col("bikes_available").cast("double").alias("f_bikes"),
         (F.col("bikes_available") == 0).cast("double").alias("f_empty"),
         F.least(F.col("bikes_available"), F.lit(3)).cast("double").alias("f_low"),
         fill.cast("double").alias("f_fill"),
-        F.coalesce(F.col("bikes_available") - F.lag("bikes_available", 1).over(w), F.lit(0)).cast("double").alias("f_delta"),
+        F.coalesce(F.col("bikes_available") - F.col("__prev_bikes"), F.lit(0)).cast("double").alias("f_delta"),
         F.sin(hour * (2 * 3.141592653589793 / 24)).alias("f_hsin"),
         F.cos(hour * (2 * 3.141592653589793 / 24)).alias("f_hcos"),
         F.coalesce(F.col("is_renting").cast("double"), F.lit(1.0)).alias("f_renting"),
