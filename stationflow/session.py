@@ -58,16 +58,20 @@ def shared_root(spark: SparkSession) -> str:
     cluster session without one is an error, since a machine-local folder is
     not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stationflow-"))
         root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stationflow-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return qualified(spark, root)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``; one without a scheme lies in the cluster's default file system."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(target).toString().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationflow.session import qualified
+from stationflow.sinks.storage import arrow_filesystem
+
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path``; with ``partition_by`` only the partitions written are replaced."""
@@ -37,9 +40,7 @@ def _latest_version(root: str) -> int:
     """The highest ``v<n>`` folder under ``root`` whose write completed (has ``_SUCCESS``)."""
     import pyarrow.fs as pafs
 
-    from stationflow.sinks.documents import _filesystem
-
-    fs, base = _filesystem(root)
+    fs, base = arrow_filesystem(root)
     found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
     best = 0
     for info in found:
@@ -58,7 +59,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self.version = _latest_version(self.root)
 
     def path(self, version: int) -> str:
