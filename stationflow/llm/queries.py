@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.llm import byte_bpe, mixing, near_duplicates, token_files
+from stationflow.llm import byte_bpe, mixing, near_duplicates, passages, token_files
 from stationflow.session import scratch_dir
 
 
@@ -33,3 +33,8 @@ def byte_bpe_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by shingles of four words."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle=4)
+
+
+def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document, or the same one before, holds too."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
