@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.llm import byte_bpe, mixing, near_duplicates, passages, token_files
+from stationflow.llm import byte_bpe, mixing, near_duplicates, passages, repetition, token_files
 from stationflow.session import scratch_dir
 
 
@@ -38,3 +38,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document, or the same one before, holds too."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by how much it repeats itself."""
+    return repetition.repetition_rules(_table(spark, folder, "documents"))

@@ -102,11 +102,17 @@ def scan(texts: pa.Array, fold_case: bool = True) -> Words:
         after[borders - 1] = False
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
+    return Words(np.searchsorted(start, at), start, end, span_keys(_LOWER[data] if fold_case else data, start, end), data, at)
+
+
+def span_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit key of each span of bytes, equal for equal contents (differences of one running sum)."""
+    if not len(start):
+        return np.zeros(0, np.uint64)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[data] if fold_case else data).astype(np.uint64) * _power(_BASE, len(data))[: len(data)] + np.uint64(0), out=sums[1:])
-    key = (sums[end] - sums[start]) * _power(_BASE_INVERSE, len(data))[start] if len(start) else np.zeros(0, np.uint64)
-    key = mixed(key + (end - start).astype(np.uint64))
-    return Words(np.searchsorted(start, at), start, end, key, data, at)
+    np.cumsum(data.astype(np.uint64) * _power(_BASE, len(data) + 1)[: len(data)], out=sums[1:])
+    key = (sums[end] - sums[start]) * _power(_BASE_INVERSE, len(data) + 1)[start]
+    return mixed(key + (end - start).astype(np.uint64))
 
 
 def windows(keys: np.ndarray, size: int) -> np.ndarray:
