@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationflow.llm import byte_bpe, mixing, near_duplicates, passages, repetition, token_files
+from stationflow.llm import byte_bpe, mixing, near_duplicates, passages, quality, repetition, token_files
 from stationflow.session import scratch_dir
 
 
@@ -43,3 +44,14 @@ def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by how much it repeats itself."""
     return repetition.repetition_rules(_table(spark, folder, "documents"))
+
+
+# Labels of these documents are not learnt from, so they can test the classifier.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance to be of good quality, learnt from the good ones among the labelled documents."""
+    trusted = _table(spark, folder, "labels").where(f"quality = 1 AND NOT {HELD_OUT}")
+    scored = quality.classify(_table(spark, folder, "documents"), trusted, learn_from=f"NOT {HELD_OUT}")
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
