@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import byte_bpe, mixing, near_duplicates, passages, quality, repetition, token_files
+from stationflow.llm import byte_bpe, mixing, near_duplicates, nearest, passages, quality, repetition, token_files
 from stationflow.session import scratch_dir
 
 
@@ -55,3 +55,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     trusted = _table(spark, folder, "labels").where(f"quality = 1 AND NOT {HELD_OUT}")
     scored = quality.classify(_table(spark, folder, "documents"), trusted, learn_from=f"NOT {HELD_OUT}")
     return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest.nearest(_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
