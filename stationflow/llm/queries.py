@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import byte_bpe, mixing, near_duplicates, nearest, passages, quality, repetition, token_files
+from stationflow.llm import byte_bpe, language_model, mixing, near_duplicates, nearest, passages, quality, repetition, token_files
 from stationflow.session import scratch_dir
 
 
@@ -60,3 +60,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest.nearest(_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model trained on nine tenths of them."""
+    held_out = "crc32(CAST(doc_id AS STRING)) % 10 = 0"
+    scored = language_model.score_texts(_table(spark, folder, "documents"), learn_from=f"NOT {held_out}")
+    return scored.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
