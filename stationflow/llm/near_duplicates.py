@@ -6,9 +6,10 @@
    its buckets, which in a family of copies is the original.  This star has as many pairs as members.
 4. Pairs are confirmed on their texts, and the links give connected components.
 5. A bucket may still hold documents of different components that are similar to each other but not
-   to the hub.  They are compared as well: those outside the hub's component with all of another
-   component.  Sketches rule out pairs far below the limit inside the join, so no group is written
-   out as pairs, and no link between documents that share a bucket is lost.
+   to the hub.  Documents are described by the shingles that the most popular of their hubs lacks.  Two
+   documents with the same hub can only be similar if they share enough of these, so only such pairs
+   are compared; those of a bucket with different hubs are sorted out by their sketches.  Either way no
+   group is written out as pairs, and no link within a bucket is lost.
 
 With 32 bands of 4 values, two documents at a similarity of 0.8 share no bucket once in ten million
 cases.
@@ -20,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.components import components
-from stationflow.llm.shingles import set_digests, shingle_codes, signatures, similarities, text_borders
+from stationflow.llm.shingles import HASH_BITS, set_digests, shingle_codes, signatures, text_borders
 from stationflow.llm.words import bounded_batches, mixed, slices
 from stationflow.sinks.storage import Scratch
 
@@ -65,29 +66,42 @@ def _sign(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(run, schema)
 
 
-def _may_link(a: str, b: str, threshold: float) -> Column:
-    """Whether sizes and sketches leave room for a similarity of ``threshold``."""
+def _alike(a: str, b: str) -> Column:
+    """Whether the sketches agree in enough bins."""
     differ = F.lit(0)
     for k in range(BINS // 16):
         x = F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
         differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return differ <= BINS - LEAST_AGREEING
+
+
+def _may_link(a: str, b: str, threshold: float) -> Column:
+    """Whether sizes and sketches leave room for a similarity of ``threshold``."""
     sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
-    return (F.least(*sizes) >= F.greatest(*sizes) * F.lit(threshold)) & (differ <= BINS - LEAST_AGREEING)
+    return (F.least(*sizes) >= F.greatest(*sizes) * F.lit(threshold)) & _alike(a, b)
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """Of the pairs (a, b) of document ids, those whose shingle sets have the similarity ``threshold``."""
+def compare(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """For pairs (a, b) of document ids: ``linked``, whether their shingle sets have the similarity
+    ``threshold``, and ``own``, the shingles of a that b lacks."""
     percent = round(threshold * 100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text_a"):
-            shared, union = similarities(part.column("text_a"), part.column("text_b"), shingle)
-            yield part.select(["a", "b"]).filter(pa.array((100 * shared >= percent * union) & (union > 0)))
+            a, b = (shingle_codes(part.column(f"text_{x}"), shingle) for x in "ab")
+            own = np.setdiff1d(a, b, assume_unique=True)
+            in_a, in_b, at = (text_borders(x, part.num_rows) for x in (a, b, own))
+            shared = np.diff(in_a) - np.diff(at)
+            union = np.diff(in_b) + np.diff(at)
+            linked = (100 * shared >= percent * union) & (union > 0)
+            hashes = (own & np.uint64((1 << HASH_BITS) - 1)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(linked), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(hashes))], ["a", "b", "linked", "own"])
 
     left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+    both = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(run, "a bigint, b bigint, linked boolean, own array<bigint>")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -118,33 +132,67 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
         stars = (
             stars.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id"))
             .join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
-            .where(_may_link("x", "y", threshold))
+            .where(_alike("x", "y"))
             .select("a", "b")
         )
-        stars = scratch.store(stars, "stars")
         texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        links = scratch.store(confirm(stars, texts, shingle, threshold), "star-links")
+        stars = scratch.store(compare(stars, texts, shingle, threshold), "stars")
+        links = stars.where("linked").select("a", "b")
         found = scratch.store(components(links, scratch), "star-components")
 
-        # What the stars may have missed: members outside the hub's component against other components.
-        placed = entries.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        placed = scratch.store(placed, "placed")
-        hub_place = placed.join(hubs, "bucket").where("doc_id = hub").select("bucket", F.col("component").alias("hub_component"))
-        outside = placed.join(hub_place, "bucket").where("component <> hub_component")
-        open_buckets = outside.select("bucket").distinct()
-        inside = placed.join(hub_place, "bucket").join(open_buckets, "bucket", "left_semi")
-        outside, inside = (x.join(sketches, "doc_id") for x in (outside, inside))
-        rest = (
-            outside.alias("x")
-            .join(inside.alias("y"), F.col("x.bucket") == F.col("y.bucket"))
-            .where("x.component <> y.component AND (y.component = y.hub_component OR x.doc_id < y.doc_id)")
+        # What the stars may have missed lies between different components.
+        place = found.select(F.col("node").alias("doc_id"), "component")
+        placed = entries.join(place, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).join(hubs, "bucket")
+        placed = scratch.store(placed.select("bucket", "doc_id", "component", "hub"), "placed")
+        order = "x.component <> y.component AND (y.component = y.hub_component OR x.doc_id < y.doc_id)"
+        pair = [F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")]
+
+        # each document is described by its difference from the hub with the most company
+        best = stars.join(popular.withColumnRenamed("doc_id", "b"), "b").groupBy(F.col("a").alias("doc_id"))
+        best = best.agg(F.max_by(F.struct("b", "own"), F.struct("company", "b")).alias("best")).select("doc_id", F.col("best.b").alias("top"), "best.own")
+        described = placed.select("doc_id", "component").distinct().join(best, "doc_id", "left").withColumn("top", F.coalesce("top", "doc_id"))
+        top_place = described.select(F.col("doc_id").alias("top"), F.col("component").alias("hub_component"))
+        described = scratch.store(described.join(top_place, "top"), "described")
+        apart = described.where("component <> hub_component")
+        near = described.join(apart.select("top").distinct(), "top", "left_semi").withColumn("n_own", F.size("own")).withColumn("own", F.explode("own"))
+        near = scratch.store(near, "near")
+        commonest = Window.partitionBy("doc_id").orderBy(F.desc("held_by"), "own")
+        near = near.join(near.groupBy("top", "own").agg(F.count("*").alias("held_by")), ["top", "own"]).where("held_by > 1")
+        near = scratch.store(near.withColumn("nth", F.row_number().over(commonest)).join(sketches, "doc_id"), "ranked")
+        # a pair at the threshold shares so many shingles that the hub lacks, so one that is not among x's commonest
+        needed = F.ceil(
+            (F.col("x.n_shingles") + F.col("y.n_shingles")) * (threshold / (1 + threshold))
+            - F.least(F.col("x.n_shingles") - F.col("x.n_own"), F.col("y.n_shingles") - F.col("y.n_own"))
+            - 1e-6
+        )
+        sharing = (
+            near.where("component <> hub_component")
+            .alias("x")
+            .join(near.alias("y"), ["top", "own"])
+            .where(order)
+            .where(F.col("x.nth") >= needed)
+            .where(_may_link("x", "y", threshold))
+            .select(*pair)
+            .distinct()
+        )
+
+        # the few members of a bucket that are described by another hub than its own are compared with all others
+        tops = described.select("doc_id", "top")
+        members = placed.select("bucket", "doc_id", "component", "hub").join(tops, "doc_id").join(tops.toDF("hub", "hub_top"), "hub")
+        members = scratch.store(members.drop("hub"), "members")
+        strangers = members.where("top <> hub_top")
+        members = members.join(strangers.select("bucket").distinct(), "bucket", "left_semi").join(sketches, "doc_id")
+        others = (
+            strangers.join(sketches, "doc_id")
+            .alias("x")
+            .join(members.alias("y"), F.col("x.bucket") == F.col("y.bucket"))
+            .where("x.component <> y.component AND x.top <> y.top AND (y.top = y.hub_top OR x.doc_id < y.doc_id)")
             .where(_may_link("x", "y", threshold))
-            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
+            .select(*pair)
             .distinct()
         )
-        tested = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        rest = scratch.store(rest.join(tested, ["a", "b"], "left_anti"), "rest")
-        more = scratch.store(confirm(rest, texts, shingle, threshold), "more-links")
+        rest = scratch.store(sharing.union(others).distinct(), "rest")
+        more = scratch.store(compare(rest, texts, shingle, threshold).where("linked").select("a", "b"), "more-links")
         final = scratch.store(components(links.union(more), scratch, "all-components"), "final", keep=True)
 
     classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("leader"))

@@ -77,11 +77,3 @@ def set_digests(codes: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.
         digests.append((sums[borders[1:]] - sums[borders[:-1]]).view(np.int64))
     return digests[0], digests[1]
 
-
-def similarities(left: pa.Array, right: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sizes of intersection and union of the shingle sets of ``left[i]`` and ``right[i]``."""
-    a, b = shingle_codes(left, size), shingle_codes(right, size)
-    n = len(left)
-    both = np.intersect1d(a, b, assume_unique=True)
-    shared, in_a, in_b = (np.diff(text_borders(x, n)) for x in (both, a, b))
-    return shared, in_a + in_b - shared
