@@ -25,13 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationflow.llm.words import bounded_batches, slices
+from stationflow.llm.words import bounded_batches, buffer, slices
 from stationflow.session import qualified
 from stationflow.sinks.storage import arrow_filesystem
 
 SHARDS = "shard int, file string, n_docs bigint, n_tokens bigint, width int"
 # Distinct words whose ids a worker remembers between batches.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
@@ -39,8 +39,26 @@ def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _apart(texts: pa.Array) -> pa.Array:
+    """Texts with A-Z lower-cased and a space between each ASCII letter and punctuation after it.
+
+    The tokenizer does the former itself and never puts both into one token, so the ids stay the same,
+    while far fewer words are distinct."""
+    data, at = buffer(texts)
+    data = _LOWER[data]
+    spaced = np.flatnonzero(_LETTER[data[:-1]] & _PUNCTUATION[data[1:]]) + 1
+    out = np.insert(data, spaced, 32)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(at + np.searchsorted(spaced, at)), pa.py_buffer(out))
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_LETTER = (np.arange(256) >= 97) & (np.arange(256) <= 122)
+_PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
+
+
 class WordEncoder:
-    """Encode texts word by word with a tokenizer that drops white space.
+    """Encode texts word by word with a tokenizer that lower-cases and drops white space.
 
     Such a tokenizer never merges across white space, so the ids of a text are those of its words in
     turn.  Most words recur, so each distinct one is encoded once and looked up afterwards."""
@@ -67,7 +85,7 @@ class WordEncoder:
         """All ids of the texts on end, each text closed by ``end_id``, and the number of ids per text."""
         if len(self.known) > REMEMBERED:
             self.known, self.ids, self.at = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        words = pc.ascii_split_whitespace(_apart(texts))
         first = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
