@@ -7,7 +7,9 @@ inside a line, so the units are runs of ``UNIT`` words that text itself selects:
 neighbouring runs the one with the least hash.  Equal passages select equal units wherever they stand,
 any passage of ``UNIT + SPAN - 1`` = 50 words holds one, and neighbouring units overlap, so together
 they cover the passage but for a few words at its edges.  Those edges are then settled word by word
-against the words around the earliest occurrence.
+against the words around the earliest occurrence of the first and last unit.  Where many versions of a
+text exist and a later one shares more with the passage than the earliest does, up to ``SPAN - 1`` words
+stay at an edge, and a passage of fewer than 50 + 2 * (SPAN - 1) words may then count as too short.
 """
 
 from __future__ import annotations
