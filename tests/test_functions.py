@@ -62,3 +62,19 @@ def test_accepted_values_counts_distinct_outsiders_and_passes_null(spark):
     df = spark.createDataFrame([(0,), (7,), (7,), (8,), (None,)], "v int")
     row = run_checks(df, "m", [accepted_values("v", range(7))]).first()
     assert (row.failures, row.passed) == (2, False)
+
+
+def test_json_integers_round_once(spark):
+    from stationflow.functions.json import json_integer
+
+    cases = {"7.49999999999": 7, "7.5": 8, "-7.5": -8, '"12"': 12, "12.0": 12, "null": None, "1e30": None}
+    rows = spark.createDataFrame([(k,) for k in cases], "said string").selectExpr("said", """parse_json('{"n": ' || said || '}') AS v""")
+    assert {r.said: r.n for r in rows.select("said", json_integer(rows.v, "n").alias("n")).collect()} == cases
+
+
+def test_local_addresses_open_in_every_form(tmp_path):
+    from stationflow.sinks.storage import arrow_filesystem
+
+    for address in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}"):
+        fs, path = arrow_filesystem(address)
+        assert path == str(tmp_path) and fs.get_file_info(path).is_file is False
