@@ -162,26 +162,22 @@ FEATURES = ["f_bikes", "f_empty", "f_low", "f_fill", "f_delta", "f_hsin", "f_hco
 def empty_risk(stg: DataFrame, stations: DataFrame) -> DataFrame:
     """Train on all but the last two days and score every reading with its empty-next-run risk.
 
-    Columns: ``station_id, ingested_at, bikes_available, empty_risk, empty_next, held_out``."""
+    Columns: ``station_id, ingested_at, bikes_available, empty_risk, empty_next, held_out``.  A history
+    too short to learn from gives null risks."""
     data = risk_features(stg, stations)
     cutoff = data.agg(F.max("ingested_at")).first()[0]
-    if cutoff is None:
-        return data.select("station_id", "ingested_at", "bikes_available").withColumn("empty_risk", F.lit(None).cast("double"))
-    split = F.lit(cutoff - dt.timedelta(days=HORIZON_DAYS))
+    split = F.lit(cutoff and cutoff - dt.timedelta(days=HORIZON_DAYS)).cast("timestamp")
+    keys = ["station_id", "ingested_at", "bikes_available"]
+    outcome = [(F.col("label") == 1.0).alias("empty_next"), (F.col("ingested_at") > split).alias("held_out")]
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(
         data.fillna(0.0, subset=FEATURES)
     )
     train = assembled.where((F.col("ingested_at") <= split) & F.col("label").isNotNull())
+    if train.isEmpty():
+        return data.select(*keys, F.lit(None).cast("double").alias("empty_risk"), *outcome)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(train)
     scored = model.transform(assembled)
-    return scored.select(
-        "station_id",
-        "ingested_at",
-        "bikes_available",
-        vector_to_array("probability")[1].alias("empty_risk"),
-        (F.col("label") == 1.0).alias("empty_next"),
-        (F.col("ingested_at") > split).alias("held_out"),
-    )
+    return scored.select(*keys, vector_to_array("probability")[1].alias("empty_risk"), *outcome)
 
 
 def forecast_accuracy(readings: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ Stations are first collapsed into *sites* (distinct coordinates), keeping the
 site's station count and its few smallest station ids: at most ``k + 1`` ids
 of any site can ever be chosen, so a site holding a large share of the
 stations costs no more than any other.  Sites are bucketed on a lat/lon grid
-and each site is compared only with the sites in the 3 x 3 block of cells
+that closes at the 180th meridian, fine enough that its fullest cell holds few
+sites, and each site is compared only with the sites in the 3 x 3 block of cells
 around its own.  A site is settled once the sites found inside its block
 already hold enough stations and the farthest one needed is closer than any
 point outside the block can be (a lower bound from the haversine formula).
-Unsettled sites -- isolated ones -- retry on a grid with cells twice as large,
+Unsettled sites -- isolated ones -- retry on a grid with cells four times as wide,
 so each round emits nine cell keys per pending site however far its
 neighbours are (each round starts from a checkpointed table, so lineage does
 not grow).  The result is exact, ties
@@ -19,14 +20,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import EARTH_RADIUS_M, haversine_m
 from stationflow.session import shared_root
 
-# Target number of sites per occupied grid cell when the cell size is derived from the data.
-SITES_PER_CELL = 8
+# Most sites in a cell of the first grid when its cell size is derived from the data.
+SITES_PER_CELL = 32
+# Grids are numbered: grid g has 2^g columns around the globe.  The finest has cells of about half a metre.
+FINEST_GRID = 26
 
 
 def _sites(stations: DataFrame, k: int) -> DataFrame:
@@ -44,9 +47,26 @@ def _sites(stations: DataFrame, k: int) -> DataFrame:
     return counts.join(smallest, ["lat", "lon"]).withColumn("site", F.struct("lat", "lon"))
 
 
-def _outside_bound_m(ring: int, cell_deg: float, max_abs_lat: float) -> float:
-    """Smallest possible distance from a site to any point outside its block of cells."""
-    step = math.radians(ring * cell_deg)
+def _row(lat: str, grid: Column) -> Column:
+    return F.floor((F.col(lat) + 90) * F.pow(F.lit(2.0), grid) / 360)
+
+
+def _column(lon: str, grid: Column) -> Column:
+    columns = F.pow(F.lit(2.0), grid)
+    return F.pmod(F.floor((F.col(lon) + 180) * columns / 360), columns.cast("bigint"))
+
+
+def _first_grid(sites: DataFrame) -> int:
+    """The coarsest grid on which no cell holds more than SITES_PER_CELL sites."""
+    cells = sites.select("lat", "lon", F.explode(F.sequence(F.lit(1), F.lit(FINEST_GRID))).alias("grid"))
+    cells = cells.groupBy("grid", _row("lat", F.col("grid")).alias("row"), _column("lon", F.col("grid")).alias("column"))
+    fullest = cells.count().groupBy("grid").agg(F.max("count").alias("most"))
+    return fullest.where(F.col("most") <= SITES_PER_CELL).agg(F.min("grid")).first()[0] or FINEST_GRID
+
+
+def _outside_bound_m(cell_deg: float, max_abs_lat: float) -> float:
+    """Smallest possible distance from a site to any other site outside its block of cells."""
+    step = math.radians(cell_deg)
     along_meridian = EARTH_RADIUS_M * step
     cos_max = math.cos(math.radians(min(90.0, max_abs_lat)))
     along_parallel = 2 * EARTH_RADIUS_M * math.asin(min(1.0, cos_max * math.sin(min(step, math.pi) / 2)))
@@ -69,31 +89,29 @@ def nearest_stations(stations: DataFrame, k: int = 5, cell_deg: float | None = N
     if not stats or not stats["sites"]:
         return stations.sparkSession.createDataFrame([], schema)
     extent = max(stats["lat1"] - stats["lat0"], stats["lon1"] - stats["lon0"], 1e-9)
-    if cell_deg is None:
-        cell_deg = max(extent * math.sqrt(SITES_PER_CELL / stats["sites"]), 1e-6)
+    grid = _first_grid(sites) if cell_deg is None else max(1, min(FINEST_GRID, int(math.log2(360 / cell_deg))))
 
     pending = sites.select("site", "lat", "lon", "n")
     settled = []
-    cell = cell_deg
     while True:
-        covers_all = cell >= extent
-        bound = _outside_bound_m(1, cell, stats["max_abs_lat"] + 2 * cell)
+        cell = 360 / 2**grid
+        covers_all = grid == 1 or cell >= extent
+        bound = _outside_bound_m(cell, stats["max_abs_lat"])
         others = sites.select(
             F.col("site").alias("t_site"), F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
             F.col("n").alias("t_n"), F.col("ids").alias("t_ids"),
-            F.floor(F.col("lat") / cell).alias("t_ci"), F.floor(F.col("lon") / cell).alias("t_cj"),
+            _row("lat", F.lit(grid)).alias("t_row"), _column("lon", F.lit(grid)).alias("t_column"),
         )
-        offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-        block = (
-            pending.select("site", "lat", "lon", "n", F.floor(F.col("lat") / cell).alias("ci"),
-                           F.floor(F.col("lon") / cell).alias("cj"), F.explode(offsets).alias("di"))
-            .select("site", "lat", "lon", "n", (F.col("ci") + F.col("di")).alias("t_ci"), "cj", F.explode(offsets).alias("dj"))
-            .select("site", "lat", "lon", "n", "t_ci", (F.col("cj") + F.col("dj")).alias("t_cj"))
+        row, column = _row("lat", F.lit(grid)), _column("lon", F.lit(grid))
+        # the columns beside the first and last are each other
+        columns = F.array_distinct(F.array(*[F.pmod(column + F.lit(i), F.lit(2**grid)) for i in (-1, 0, 1)]))
+        block = pending.select("site", "lat", "lon", "n", F.explode(F.sequence(row - 1, row + 1)).alias("t_row")).withColumn(
+            "t_column", F.explode(columns)
         )
         need = F.greatest(F.lit(0), F.lit(k) - (F.col("n") - 1))
         w = Window.partitionBy("site").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         pairs = (
-            block.join(others, ["t_ci", "t_cj"])
+            block.join(others, ["t_row", "t_column"])
             .where(F.col("site") != F.col("t_site"))
             .withColumn("d", haversine_m("lat", "lon", "t_lat", "t_lon"))
             .withColumn("need", need)
@@ -125,7 +143,7 @@ def nearest_stations(stations: DataFrame, k: int = 5, cell_deg: float | None = N
         pending = pending.join(remaining, "site", "left_semi").checkpoint()
         pairs.unpersist()
         status.unpersist()
-        cell *= 2
+        grid = max(1, grid - 2)
 
     chosen = settled[0]
     for part in settled[1:]:

@@ -3,7 +3,9 @@
 Each ``<name>.sql`` file beside a job's code states in plain SQL what the job
 returns over the stored tables (registered as views under their table
 names).  A file may start with ``-- uses: a, b`` to build on other
-statements; :func:`statement` inlines those as common table expressions.
+statements; :func:`statement` inlines those as common table expressions.  A
+name without a statement is a published relation that the caller registers as a
+view (:func:`relations`); those are checked by rows worked out by hand.
 """
 
 from __future__ import annotations
@@ -54,13 +56,22 @@ def _uses(name: str) -> list[str]:
     return []
 
 
+def relations(name: str) -> list[str]:
+    """The published relations that ``name`` reads, itself or through the statements it uses."""
+    found = set()
+    for dep in _uses(name):
+        found |= set(relations(dep)) if dep in _files() else {dep}
+    return sorted(found)
+
+
 def statement(name: str) -> str:
     """The full SQL of ``name`` with every statement it uses inlined as a CTE."""
     order: list[str] = []
 
     def visit(n: str) -> None:
         for dep in _uses(n):
-            visit(dep)
+            if dep in _files():
+                visit(dep)
         if n not in order:
             order.append(n)
 

@@ -21,6 +21,12 @@ def arrow_filesystem(root: str):
     return pafs.LocalFileSystem(), root
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run wrote itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 class Scratch:
     """Intermediate tables of one job run, stored as Parquet in a new folder of the shared storage.
 
@@ -38,14 +44,9 @@ class Scratch:
 
     def __exit__(self, *exc) -> None:
         for path in self._mine:
-            self._delete(path)
+            delete(self.spark, path)
         self._mine = []
 
-    def _delete(self, path: str) -> None:
-        jvm, context = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(context.hadoopConfiguration()).delete(target, True)
-
     def store(self, df: DataFrame, table: str, keep: bool = False) -> DataFrame:
         """Write ``df`` once and return the stored copy."""
         path = f"{self.root}/{table}"
@@ -59,4 +60,4 @@ class Scratch:
         path = f"{self.root}/{table}"
         if path in self._mine:
             self._mine.remove(path)
-            self._delete(path)
+            delete(self.spark, path)

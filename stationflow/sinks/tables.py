@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.session import qualified
-from stationflow.sinks.storage import arrow_filesystem
+from stationflow.sinks.storage import arrow_filesystem, delete
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -22,6 +22,25 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions of the table at ``path`` whose ``column`` is in ``values``, a short list.
+
+    ``df`` holds all their new rows and should be a stored table, since it is read twice.  A partition
+    that has none left is kept as an empty one."""
+    overwrite(df, path, partition_by=[column])
+    filled = {row[0] for row in df.select(column).distinct().collect()}
+    for value in set(values) - filled:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    import pyarrow.fs as pafs
+
+    fs, base = arrow_filesystem(qualified(spark, path))
+    return fs.get_file_info(base).type != pafs.FileType.NotFound
+
+
 def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
@@ -55,12 +74,14 @@ class VersionedTable:
     """A table stored as ``<root>/v<n>`` folders; the highest complete version is current.
 
     The current version is discovered from storage, so a restarted job picks up
-    where the last completed write left off."""
+    where the last completed write left off.  Of the versions that one object
+    writes, only the last two stay."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = qualified(spark, root)
         self.version = _latest_version(self.root)
+        self._mine: list[int] = []
 
     def path(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
@@ -73,4 +94,7 @@ class VersionedTable:
         nxt = self.version + 1
         df.write.mode("overwrite").parquet(self.path(nxt))
         self.version = nxt
+        self._mine.append(nxt)
+        if len(self._mine) > 2:
+            delete(self.spark, self.path(self._mine.pop(0)))
         return self.current()

@@ -7,6 +7,8 @@ import datetime as dt
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 TABLES = ["avail_records", "station_records", "landed_files"]
 
@@ -19,6 +21,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def register(con: duckdb.DuckDBPyConnection, name: str, df: DataFrame) -> None:
+    """Register a Spark result as a view, its instants as plain UTC timestamps like those of the tables."""
+    rows = df.toArrow()
+    plain = [pa.field(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in rows.schema]
+    con.register(name, rows.cast(pa.schema(plain)))
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:

@@ -5,10 +5,12 @@ Station codes, names and districts are made up for the test.  Times are UTC.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationflow.plans import marts, staging
-from stationflow.plans.incremental import IncrementalHourlyMart
+from stationflow.plans.incremental import IncrementalHourlyMart, backfill_hours, export_partitioned
+from stationflow.sinks import tables
 from tests.builders import avail_frame, reading, station, station_frame
 from tests.compare import assert_same_rows
 
@@ -60,3 +62,55 @@ def test_late_reload_and_retried_batch_match_the_full_rebuild(spark, scratch):
     expected = marts.mart_station_availability(staging.stg_availability(avail), staging.stg_stations(stations, avail))
     assert_same_rows(restarted.current().toPandas(), expected.toPandas())
     assert restarted.current().where(F.col("hour_bucket").isNull()).count() == 1
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+@pytest.mark.parametrize("step", ["mart", "stations", "districts", "ledger"])
+def test_a_batch_that_died_midway_can_be_applied_again(spark, scratch, monkeypatch, step):
+    avail = [
+        avail_frame(spark, [reading(E1, A1, "2026-03-01 10:05", 0, "S1", 3, due=DUE.format("09:40"), district="North")]),
+        avail_frame(spark, [reading(E1, A1, "2026-03-02 08:00", 0, "S1", 9, due="2026-03-02T00:10:00+00:00", district="South")]),
+    ]
+    stations = [
+        station_frame(spark, [station(E1, S1, "2026-03-01 10:06", 0, "S1", "Old name", 20)]),
+        station_frame(spark, [station(E2, S1, "2026-03-02 08:00", 0, "S1", "New name", 25)]),
+    ]
+    mart = IncrementalHourlyMart(spark, f"{scratch}/mart")
+    mart.process(1, avail[0], stations[0])
+
+    def stop(*args, **kwargs):
+        raise Stopped
+
+    target = {"mart": (tables, "replace_partitions"), "ledger": (tables, "append")}.get(step) or (getattr(mart, step), "commit")
+    with monkeypatch.context() as patched:
+        patched.setattr(*target, stop)
+        with pytest.raises(Stopped):
+            mart.process(2, avail[1], stations[1])
+    again = IncrementalHourlyMart(spark, f"{scratch}/mart")
+    assert again.processed == {"1"}
+    again.process(2, avail[1], stations[1])
+    both, versions = avail[0].union(avail[1]), stations[0].union(stations[1])
+    expected = marts.mart_station_availability(staging.stg_availability(both), staging.stg_stations(versions, both))
+    assert_same_rows(again.current().toPandas(), expected.toPandas())
+    assert IncrementalHourlyMart(spark, f"{scratch}/mart").processed == {"1", "2"}
+
+
+def test_backfill_empties_a_day_without_readings(spark, scratch):
+    readings = avail_frame(
+        spark,
+        [
+            reading(E1, A1, "2026-03-01 10:05", 0, "S1", 3, due=DUE.format("09:40")),
+            reading(E2, A2, "2026-03-02 11:05", 0, "S1", 4, due="2026-03-02T10:50:00+00:00"),
+        ],
+    )
+    stations = staging.stg_stations(station_frame(spark, [station(E1, S1, "2026-03-01 10:06", 0, "S1", "First", 20)]), readings)
+    staged = staging.stg_availability(readings)
+    path = f"{scratch}/stored"
+    export_partitioned(marts.mart_station_availability(staged, stations), path)
+    left = staged.where("updated_at < '2026-03-02'")
+    rebuilt = backfill_hours(spark, left, stations, path, "2026-03-02 00:00:00", "2026-03-03 00:00:00", f"{scratch}/staging")
+    assert rebuilt.count() == 0
+    assert [str(r.day) for r in tables.read(spark, path).collect()] == ["2026-03-01"]

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from stationflow.functions import EARTH_RADIUS_M
-from stationflow.plans.neighbours import nearest_stations
+from stationflow.plans.neighbours import _first_grid, nearest_stations
 
 
 def _haversine(a, b):
@@ -36,9 +36,7 @@ def _positions():
     return points
 
 
-@pytest.mark.parametrize("cell_deg", [None, 0.001, 0.5])
-def test_matches_brute_force(spark, cell_deg):
-    points = _positions()
+def _check(spark, points, cell_deg):
     rows = [(s, p[0] if p else None, p[1] if p else None) for s, p in points.items()]
     stations = spark.createDataFrame(rows, "station_id string, latitude double, longitude double")
     got = {}
@@ -51,3 +49,23 @@ def test_matches_brute_force(spark, cell_deg):
         assert [n for _, n, _ in mine] == [t for t, _ in nbrs], s
         assert all(abs(d - e) < 1e-6 for (_, _, d), (_, e) in zip(mine, nbrs))
         assert [r for r, _, _ in mine] == list(range(1, len(nbrs) + 1))
+
+
+@pytest.mark.parametrize("cell_deg", [None, 0.001, 0.5])
+def test_matches_brute_force(spark, cell_deg):
+    _check(spark, _positions(), cell_deg)
+
+
+@pytest.mark.parametrize("cell_deg", [None, 0.6])
+def test_neighbours_across_the_180th_meridian(spark, cell_deg):
+    rng = random.Random(8)
+    points = {f"E{i:02d}": (-17 + rng.uniform(-0.3, 0.3), 180 - rng.uniform(0, 0.5)) for i in range(20)}
+    points |= {f"W{i:02d}": (-17 + rng.uniform(-0.3, 0.3), -180 + rng.uniform(0, 0.5)) for i in range(20)}
+    _check(spark, points, cell_deg)
+
+
+def test_one_stray_position_leaves_the_first_grid_fine(spark):
+    rng = random.Random(9)
+    city = [(48.8 + rng.uniform(0, 0.1), 2.3 + rng.uniform(0, 0.1)) for _ in range(2000)]
+    grids = [_first_grid(spark.createDataFrame(rows, "lat double, lon double")) for rows in (city, [*city, (0.0, 0.0)])]
+    assert grids[0] == grids[1] > 10
