@@ -127,6 +127,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         units = scratch.store(_units(docs), "units")
         place = F.struct("doc_id", "word")
         firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        # stored, so that Spark knows their size: few are broadcast, and of many a frequent digest's rows are split
+        firsts = scratch.store(firsts, "firsts")
         again = units.join(firsts, "digest").where(place != F.col("first")).select("doc_id", "word", "first")
 
         # units that overlap or touch form a passage
