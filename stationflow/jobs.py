@@ -383,16 +383,18 @@ def ingest_station_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- publishing and incremental maintenance ---------------------------------
 
-def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild and publish staging and both marts, then run the quality suite."""
+def full_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and publish staging and both marts, then run the quality suite.
+
+    Tables published before in ``warehouse`` are replaced; without one, a new folder is used."""
     configure(spark)
-    return refresh.full_refresh(spark, avail_records(spark, base_dir), station_records(spark, base_dir), scratch_dir(spark, "warehouse"))
+    return refresh.full_refresh(spark, avail_records(spark, base_dir), station_records(spark, base_dir), warehouse or scratch_dir(spark, "warehouse"))
 
 
-def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish the four relations, then run the seventeen declared checks on them."""
     configure(spark)
-    published = refresh.publish(spark, avail_records(spark, base_dir), station_records(spark, base_dir), scratch_dir(spark, "warehouse"))
+    published = refresh.publish(spark, avail_records(spark, base_dir), station_records(spark, base_dir), warehouse or scratch_dir(spark, "warehouse"))
     return refresh.run_quality(spark, published)
 
 

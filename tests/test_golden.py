@@ -10,7 +10,7 @@ import datetime as dt
 
 import pytest
 
-from stationflow.plans import marts, quality, staging
+from stationflow.plans import marts, quality, refresh, staging
 from tests.builders import avail_frame, reading, station, station_frame, ts
 
 A1 = "raw/availability/2026/03/01/10/availability_20260301_100000_000.json"
@@ -143,3 +143,12 @@ def test_laws(feeds):
     assert sum(r.observation_count for r in weekly) == stg_rows
     assert all(r.min_bikes <= r.avg_bikes_available <= r.max_bikes for r in hourly)
     assert isinstance(weekly[0].first_seen, (dt.datetime, type(None)))
+
+
+def test_a_second_refresh_replaces_the_first(spark, scratch):
+    stations = station_frame(spark, [station(E10, "raw/stations/2026/03/01/s.json", "2026-03-01 10:00", 0, "S1", "One", 10)])
+    for bikes in (2, 5):
+        avail = avail_frame(spark, [reading(E10, A1, "2026-03-01 11:01", 0, "S1", bikes, due=D.format("10:10"))])
+        refresh.full_refresh(spark, avail, stations, scratch)
+        mart = spark.read.parquet(f"{scratch}/marts/mart_station_availability")
+        assert [r.avg_bikes_available for r in mart.collect()] == [bikes]
