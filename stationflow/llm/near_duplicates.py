@@ -6,9 +6,10 @@
    its buckets, which in a family of copies is the original.  This star has as many pairs as members.
 4. Pairs are confirmed on their texts, and the links give connected components.
 5. A bucket may still hold documents of different components that are similar to each other but not
-   to the hub.  Documents are described by the shingles that the most popular of their hubs lacks.  Two
-   documents with the same hub can only be similar if they share enough of these, so only such pairs
-   are compared; those of a bucket with different hubs are sorted out by their sketches.  Either way no
+   to the hub.  Documents are described by their differences from the most popular of their hubs: the
+   shingles that only one of the two has.  Two documents with the same hub can only be similar if they
+   share enough of these, and at least one if the hub is not similar to both, so only such pairs are
+   compared; those of a bucket with different hubs are sorted out by their sketches.  Either way no
    group is written out as pairs, and no link within a bucket is lost.
 
 With 32 bands of 4 values, two documents at a similarity of 0.8 share no bucket once in ten million
@@ -85,23 +86,23 @@ def _may_link(a: str, b: str, threshold: float) -> Column:
 
 def compare(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
     """For pairs (a, b) of document ids: ``linked``, whether their shingle sets have the similarity
-    ``threshold``, and ``own``, the shingles of a that b lacks."""
+    ``threshold``, and ``differing``, the shingles that only one of them has."""
     percent = round(threshold * 100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text_a"):
             a, b = (shingle_codes(part.column(f"text_{x}"), shingle) for x in "ab")
-            own = np.setdiff1d(a, b, assume_unique=True)
-            in_a, in_b, at = (text_borders(x, part.num_rows) for x in (a, b, own))
-            shared = np.diff(in_a) - np.diff(at)
-            union = np.diff(in_b) + np.diff(at)
+            differing = np.setxor1d(a, b, assume_unique=True)
+            in_a, in_b, at = (text_borders(x, part.num_rows) for x in (a, b, differing))
+            both_sizes = np.diff(in_a) + np.diff(in_b)
+            shared, union = (both_sizes - np.diff(at)) // 2, (both_sizes + np.diff(at)) // 2
             linked = (100 * shared >= percent * union) & (union > 0)
-            hashes = (own & np.uint64((1 << HASH_BITS) - 1)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(linked), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(hashes))], ["a", "b", "linked", "own"])
+            hashes = (differing & np.uint64((1 << HASH_BITS) - 1)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(linked), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(hashes))], ["a", "b", "linked", "differing"])
 
     left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     both = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(run, "a bigint, b bigint, linked boolean, own array<bigint>")
+    return both.mapInArrow(run, "a bigint, b bigint, linked boolean, differing array<bigint>")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -149,28 +150,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
 
         # each document is described by its difference from the hub with the most company
         best = stars.join(popular.withColumnRenamed("doc_id", "b"), "b").groupBy(F.col("a").alias("doc_id"))
-        best = best.agg(F.max_by(F.struct("b", "own"), F.struct("company", "b")).alias("best")).select("doc_id", F.col("best.b").alias("top"), "best.own")
+        best = best.agg(F.max_by(F.struct("b", "differing"), F.struct("company", "b")).alias("best")).select("doc_id", F.col("best.b").alias("top"), "best.differing")
         described = placed.select("doc_id", "component").distinct().join(best, "doc_id", "left").withColumn("top", F.coalesce("top", "doc_id"))
         top_place = described.select(F.col("doc_id").alias("top"), F.col("component").alias("hub_component"))
         described = scratch.store(described.join(top_place, "top"), "described")
         apart = described.where("component <> hub_component")
-        near = described.join(apart.select("top").distinct(), "top", "left_semi").withColumn("n_own", F.size("own")).withColumn("own", F.explode("own"))
-        near = scratch.store(near, "near")
-        commonest = Window.partitionBy("doc_id").orderBy(F.desc("held_by"), "own")
-        near = near.join(near.groupBy("top", "own").agg(F.count("*").alias("held_by")), ["top", "own"]).where("held_by > 1")
-        near = scratch.store(near.withColumn("nth", F.row_number().over(commonest)).join(sketches, "doc_id"), "ranked")
-        # a pair at the threshold shares so many shingles that the hub lacks, so one that is not among x's commonest
+        near = described.join(apart.select("top").distinct(), "top", "left_semi").withColumn("n_differing", F.size("differing"))
+        near = scratch.store(near.withColumn("shingle", F.explode("differing")).drop("differing"), "near")
+        commonest = Window.partitionBy("doc_id").orderBy(F.desc("held_by"), "shingle")
+        near = near.join(near.groupBy("top", "shingle").agg(F.count("*").alias("held_by")), ["top", "shingle"]).where("held_by > 1")
+        near = near.withColumn("nth", F.row_number().over(commonest)).join(sketches, "doc_id")
+        # a document at the threshold to this one lacks at most so many of its differences, so they share one of the rarest
+        near = near.where(F.col("nth") >= F.col("n_differing") - F.col("n_shingles") * ((1 - threshold) / threshold) - 1e-6)
+        near = scratch.store(near, "ranked")
+        # a pair at the threshold shares so many differences, so the rarest of them is not among the commonest of either
         needed = F.ceil(
-            (F.col("x.n_shingles") + F.col("y.n_shingles")) * (threshold / (1 + threshold))
-            - F.least(F.col("x.n_shingles") - F.col("x.n_own"), F.col("y.n_shingles") - F.col("y.n_own"))
-            - 1e-6
+            (F.col("x.n_differing") + F.col("y.n_differing") - (F.col("x.n_shingles") + F.col("y.n_shingles")) * ((1 - threshold) / (1 + threshold))) / 2 - 1e-6
         )
         sharing = (
             near.where("component <> hub_component")
             .alias("x")
-            .join(near.alias("y"), ["top", "own"])
+            .join(near.alias("y"), ["top", "shingle"])
             .where(order)
-            .where(F.col("x.nth") >= needed)
+            .where(F.least("x.nth", "y.nth") >= needed)
             .where(_may_link("x", "y", threshold))
             .select(*pair)
             .distinct()

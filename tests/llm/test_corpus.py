@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -77,6 +78,17 @@ def test_near_duplicates_match_all_pairs(docs, nothing, texts):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_among_excerpts_of_one_text(spark):
+    """Each excerpt is similar to its slightly shorter version, but neither to the whole text nor to other excerpts."""
+    texts = [" ".join(f"w{k}" for k in range(200))]
+    for parts in itertools.combinations(range(10), 7):
+        words = [f"w{20 * part + k}" for part in parts for k in range(20)]
+        texts += [" ".join(words), " ".join(words[3:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = near_duplicates.near_duplicates(docs, shingle=1).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [0, *(k - (k % 2 == 0) for k in range(1, len(texts)))]
+
+
 def test_repeated_passages_match_all_windows(docs, nothing, texts):
     seen, expected = set(), {}
     for i, t in texts.items():
