@@ -1,7 +1,9 @@
 """Approximate nearest neighbours over posting lists of even size.
 
 A bounded sample is halved again and again at the median of its widest direction, which gives clusters
-of equal size; their means are the centroids.  Every vector is stored in the list of its nearest centroid
+of equal size; their means are the centroids.  A vector that would fill a list with its
+copies is a centroid by itself, and each query also visits the nearest of these, since the means of other
+lists can be nearer than all that the lists hold.  Every vector is stored in the list of its nearest centroid
 and, near a border, in those of others about as near.  A query visits the lists whose centroids are
 nearly as near as the nearest one.  Both find centroids by a walk over a graph of neighbouring centroids
 that each worker holds in memory.
@@ -36,6 +38,7 @@ GROUP_ROWS = 2000  # vectors, or queries, that one comparison holds
 class Centroids(NamedTuple):
     points: np.ndarray
     neighbours: np.ndarray  # of each centroid, others near it and a few far ones
+    frequent: int  # so many centroids, the first ones, are vectors with many copies
 
 
 def halve(points: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -58,7 +61,11 @@ def squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def build_centroids(sample: np.ndarray, lists: int, degree: int = 24) -> Centroids:
-    points = np.stack([part.mean(axis=0) for part in halve(sample, lists) if len(part)])
+    distinct, place, copies = np.unique(sample, axis=0, return_inverse=True, return_counts=True)
+    frequent = copies >= max(2, len(sample) / lists)
+    others = sample[~frequent[place.ravel()]]
+    parts = halve(others, max(1, round(lists * len(others) / len(sample))))
+    points = np.stack([*distinct[frequent], *(part.mean(axis=0) for part in parts if len(part))])
     n = len(points)
     near = min(degree, n - 1)
     neighbours = np.zeros((n, near + min(8, n)), dtype=np.int64)
@@ -66,7 +73,7 @@ def build_centroids(sample: np.ndarray, lists: int, degree: int = 24) -> Centroi
     for k in range(0, n, 1024):
         order = np.argsort(squares(points[k : k + 1024], points), axis=1)[:, 1 : near + 1]
         neighbours[k : k + 1024] = np.concatenate([order, far[k : k + 1024]], axis=1)
-    return Centroids(points, neighbours)
+    return Centroids(points, neighbours, int(frequent.sum()))
 
 
 def walk(index: Centroids, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,16 +125,23 @@ def _stacked(column: pa.Array) -> np.ndarray:
 
 def _placed(vectors: DataFrame, index: Centroids, width: int, ratio: float, least: int = 1) -> DataFrame:
     """One row per vector and list: of its ``width`` nearest centroids, the first ``least`` and those within
-    ``ratio`` times the distance of the nearest."""
+    ``ratio`` times the distance of the nearest; if ``least`` is above 1, also its ``least`` nearest frequent vectors."""
     shared = vectors.sparkSession.sparkContext.broadcast(index)  # at most MOST_LISTS centroids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):
                 part = batch.slice(k, 1000)
-                ids, far = walk(shared.value, _stacked(part.column("vector")), width)
+                held = _stacked(part.column("vector"))
+                ids, far = walk(shared.value, held, width)
                 row, place = np.nonzero((far <= far[:, :1] * ratio) | (np.arange(far.shape[1]) < least))
-                yield pa.RecordBatch.from_arrays([part.column("vec_id").take(pa.array(row)), part.column("vector").take(pa.array(row)), pa.array(ids[row, place])], ["vec_id", "vector", "list"])
+                chosen = np.stack([row, ids[row, place]], axis=1)
+                if least > 1 and shared.value.frequent:
+                    nearest_copies = np.argsort(squares(held, shared.value.points[: shared.value.frequent]), axis=1)[:, :least]
+                    more = np.stack([np.repeat(np.arange(len(held)), nearest_copies.shape[1]), nearest_copies.ravel()], axis=1)
+                    chosen = np.unique(np.concatenate([chosen, more]), axis=0)
+                row = pa.array(chosen[:, 0])
+                yield pa.RecordBatch.from_arrays([part.column("vec_id").take(row), part.column("vector").take(row), pa.array(chosen[:, 1])], ["vec_id", "vector", "list"])
 
     return vectors.mapInArrow(run, "vec_id bigint, vector array<double>, list bigint")
 
@@ -187,7 +201,10 @@ def nearest(vectors: DataFrame, queries: str, k: int = 10) -> DataFrame:
         lists = int(min(max(1, n // LIST_ROWS), MOST_LISTS, max(1, len(sample) // 8)))
         index = build_centroids(np.stack(sample.to_list()) if len(sample) else np.zeros((1, 1)), lists)
 
-        stored = scratch.store(_placed(good, index, COPIES, NEAR_BORDER), "lists")
+        # of equal vectors only those with the least ids can be among the k nearest, one more if the query is one of them
+        order = Window.partitionBy("vector").orderBy("vec_id")
+        distinct = good.withColumn("nth", F.dense_rank().over(order)).where(F.col("nth") <= k + 1).drop("nth")
+        stored = scratch.store(_placed(distinct, index, COPIES, NEAR_BORDER), "lists")
         asking = good.where(queries)
         asked = scratch.store(_placed(asking, index, VISITED, NEAR_QUERY, LEAST_VISITED), "queries")
         found = scratch.store(_search(asked, stored, k), "result", keep=True)

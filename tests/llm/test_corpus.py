@@ -213,6 +213,28 @@ def test_nearest_finds_most_true_neighbours(spark):
     assert nearest.nearest(vectors.where("vec_id > 2999"), "true").count() == 0
 
 
+def test_nearest_finds_copies_of_a_frequent_vector(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_ROWS", 8)  # as many lists as a far larger table has
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(6000, 16))
+    frequent = points[0] / 4
+    points[1::3] = frequent + rng.normal(size=(2000, 16)) / 4
+    points[::60] = frequent + rng.normal(size=(100, 16)) / 16
+    points[2::3] = frequent
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    found = defaultdict(list)
+    for r in nearest.nearest(vectors, "vec_id % 60 = 0").orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    copies = 0
+    for q in range(0, 6000, 60):
+        far = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        far[q] = np.inf
+        if far.min() == far[2]:
+            copies += 1
+            assert found[q] == list(range(2, 32, 3))
+    assert copies >= 10
+
+
 def test_quality_needs_no_bad_labels(spark):
     rng = random.Random(5)
     good = [" ".join(rng.choices(["rain", "falls", "on", "the", "old", "town"], k=rng.randint(5, 80))) + "." for _ in range(400)]
