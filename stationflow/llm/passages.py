@@ -5,11 +5,9 @@ corpus, the earliest occurrence of each stays and the others are removed, with t
 original text.  Lines would be the plain choice of unit, but repeated passages often begin and end
 inside a line, so the units are runs of ``UNIT`` words that text itself selects: of any ``SPAN``
 neighbouring runs the one with the least hash.  Equal passages select equal units wherever they stand,
-any passage of ``UNIT + SPAN - 1`` = 50 words holds one, and neighbouring units overlap, so together
-they cover the passage but for a few words at its edges.  Those edges are then settled word by word
-against the words around the earliest occurrence of the first and last unit.  Where many versions of a
-text exist and a later one shares more with the passage than the earliest does, up to ``SPAN - 1`` words
-stay at an edge, and a passage of fewer than 50 + 2 * (SPAN - 1) words may then count as too short.
+any passage of ``UNIT + SPAN - 1`` = 50 words holds one.  Units that occur again only tell where to look:
+around them all windows of 50 words are hashed and grouped over the corpus in turn, so a passage counts as
+repeated wherever it occurred before, also if the earliest text with a part of it has been cut or edited.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.words import bounded_batches, characters_before, scan, slices, window_starts, windows
@@ -73,43 +71,58 @@ def _units(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, word int, digest bigint")
 
 
-def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Words around given ones: ``places`` has (doc_id, word, ahead).
+def _windows(docs: DataFrame, units: DataFrame, size: int) -> DataFrame:
+    """(doc_id, word, digest): all runs of ``size`` words around the given units, by the index of their first word."""
 
-    ``keys`` are those of up to SPAN words after ``word`` (ahead) or before it, nearest first, and
-    ``at`` the character offsets at which a passage would begin or end that takes 0, 1, ... of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            words = scan(part.column("text"))
+            units = part.column("units")
+            owners = np.repeat(np.arange(part.num_rows), units.value_lengths().to_numpy(zero_copy_only=False))
+            unit = words.first[owners] + units.flatten().to_numpy(zero_copy_only=False)
+            low, high = np.maximum(unit + UNIT - size, words.first[owners]), np.minimum(unit, words.first[owners + 1] - size)
+            some = low <= high
+            n = len(words.key) + 1
+            around = np.cumsum(np.bincount(low[some], minlength=n) - np.bincount(high[some] + 1, minlength=n))
+            at = np.flatnonzero(around)
+            owners = words.text_of()[at]
+            hashes = windows(words.key, size)[at]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(owners)), pa.array((at - words.first[owners]).astype(np.int32)), pa.array(hashes.view(np.int64))], ["doc_id", "word", "digest"]
+            )
+
+    asked = units.groupBy("doc_id").agg(F.collect_list("word").alias("units"))
+    return docs.join(asked, "doc_id").select("doc_id", "text", "units").mapInArrow(run, "doc_id bigint, word int, digest bigint")
+
+
+def _repeats(places: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """``places`` (doc_id, word, digest) whose digest occurs more than once, with the ``first`` place of each."""
+    firsts = places.groupBy("digest").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # stored, so that Spark knows their size: few are broadcast, and of many a frequent digest's rows are split
+    return places.join(scratch.store(firsts, name), "digest")
+
+
+def _offsets(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Runs of words (doc_id, begin, end, first_doc_id) as passages with offsets in code points."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = scan(part.column("text"))
             chars = characters_before(words.data)
-            rows = []
-            for k, (doc_id, asked) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("places").to_pylist())):
-                low, high, zero = int(words.first[k]), int(words.first[k + 1]), chars[words.text_at[k]]
-                for place in asked:
-                    here = low + place["word"]
-                    if place["ahead"]:
-                        near = np.arange(here, min(here + SPAN, high))
-                        at = words.end[np.concatenate(([here - 1], near))]
-                    else:
-                        near = np.arange(here - 1, max(here - SPAN, low) - 1, -1)
-                        at = words.start[np.concatenate(([here], near))]
-                    rows.append((doc_id, place["word"], place["ahead"], words.key[near].view(np.int64), chars[at] - zero))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), _NEAR.types)] if rows else [pa.array([], t) for t in _NEAR.types]
-            yield pa.RecordBatch.from_arrays(columns, schema=_NEAR)
-
-    asked = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("word", "ahead")).alias("places"))
-    schema = "doc_id bigint, word int, ahead boolean, keys array<bigint>, at array<bigint>"
-    return docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(run, schema)
-
-
-_NEAR = pa.schema([("doc_id", pa.int64()), ("word", pa.int32()), ("ahead", pa.bool_()), ("keys", pa.list_(pa.int64())), ("at", pa.list_(pa.int64()))])
-
-
-def _agreeing(a: str, b: str) -> Column:
-    """How many leading elements two arrays share."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x != y, F.lit(True))), True)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
+            runs = part.column("runs")
+            owners = np.repeat(np.arange(part.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
+            begin, end, first = runs.flatten().flatten()
+            begin, end = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in (begin, end))
+            zero = chars[words.text_at[owners]]
+            start = chars[words.start[words.first[owners] + begin]] - zero
+            stop = chars[words.end[words.first[owners] + end - 1]] - zero
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(owners)), pa.array(start), pa.array(stop), pa.array(end - begin), first], ["doc_id", "start", "end", "n_words", "first_doc_id"]
+            )
+
+    asked = runs.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end", "first_doc_id")).alias("runs"))
+    schema = "doc_id bigint, start bigint, end bigint, n_words bigint, first_doc_id bigint"
+    return docs.join(asked, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, schema)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -125,46 +138,16 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     with Scratch(spark, "passages") as scratch:
         units = scratch.store(_units(docs), "units")
-        place = F.struct("doc_id", "word")
-        firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-        # stored, so that Spark knows their size: few are broadcast, and of many a frequent digest's rows are split
-        firsts = scratch.store(firsts, "firsts")
-        again = units.join(firsts, "digest").where(place != F.col("first")).select("doc_id", "word", "first")
+        size = max(least_words, UNIT)
+        held = scratch.store(_windows(docs, _repeats(units, scratch, "first-units"), size), "windows")
+        again = _repeats(held, scratch, "first-windows").where(F.struct("doc_id", "word") != F.col("first"))
 
-        # units that overlap or touch form a passage
+        # windows that overlap or touch form a passage
         order = Window.partitionBy("doc_id").orderBy("word")
-        opens = F.coalesce(F.col("word") > F.lag("word").over(order) + UNIT, F.lit(True)).cast("int")
-        numbered = again.withColumn("opens", opens).withColumn("run", F.sum("opens").over(order))
-        runs = numbered.groupBy("doc_id", "run").agg(
-            F.min("word").alias("begin"), (F.max("word") + UNIT).alias("end"), F.min_by("first", "word").alias("head"), F.max_by("first", "word").alias("tail")
-        )
-        runs = scratch.store(
-            runs.selectExpr("doc_id", "begin", "end", "head.doc_id AS head_id", "head.word AS head_word", "tail.doc_id AS tail_id", f"tail.word + {UNIT} AS tail_word"), "runs"
-        )
-        asked = [runs.selectExpr(f"{i} AS doc_id", f"{w} AS word", f"{ahead} AS ahead") for i, w, ahead in (
-            ("doc_id", "begin", False), ("head_id", "head_word", False), ("doc_id", "end", True), ("tail_id", "tail_word", True)
-        )]
-        near = scratch.store(_surroundings(docs, asked[0].union(asked[1]).union(asked[2]).union(asked[3])), "near")
-
-        def side(name: str, ahead: bool) -> DataFrame:
-            rows = near.where("ahead" if ahead else "NOT ahead")
-            return rows.select(F.col("doc_id").alias(f"{name}_id"), F.col("word").alias(f"{name}_word"), F.col("keys").alias(f"{name}_keys"), F.col("at").alias(f"{name}_at"))
-
-        found = runs.withColumns({"left_id": F.col("doc_id"), "left_word": F.col("begin"), "right_id": F.col("doc_id"), "right_word": F.col("end")})
-        for name, ahead in (("left", False), ("head", False), ("right", True), ("tail", True)):
-            found = found.join(side(name, ahead), [f"{name}_id", f"{name}_word"])
-        found = found.withColumns({"more_left": _agreeing("left_keys", "head_keys"), "more_right": _agreeing("right_keys", "tail_keys")})
-        return scratch.store(
-            found.select(
-                "doc_id",
-                F.element_at("left_at", F.col("more_left") + 1).alias("start"),
-                F.element_at("right_at", F.col("more_right") + 1).alias("end"),
-                (F.col("end") - F.col("begin") + F.col("more_left") + F.col("more_right")).cast("bigint").alias("n_words"),
-                F.col("head_id").alias("first_doc_id"),
-            ).where(F.col("n_words") >= least_words),
-            "passages",
-            keep=True,
-        )
+        opens = F.coalesce(F.col("word") > F.lag("word").over(order) + size, F.lit(True)).cast("int")
+        numbered = again.select("doc_id", "word", F.col("first.doc_id").alias("first_id")).withColumn("opens", opens).withColumn("run", F.sum("opens").over(order))
+        runs = numbered.groupBy("doc_id", "run").agg(F.min("word").alias("begin"), (F.max("word") + size).alias("end"), F.min_by("first_id", "word").alias("first_doc_id"))
+        return scratch.store(_offsets(docs, runs), "passages", keep=True)
 
 
 def remove_passages(docs: DataFrame, **options) -> DataFrame:
