@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import byte_bpe, language_model, mixing, near_duplicates, nearest, passages, quality, repetition, token_files
+from stationflow.llm import byte_bpe, language_model, mixing, near_duplicates, nearest, passages, personal_data, quality, repetition, token_files
 from stationflow.session import scratch_dir
 
 
@@ -67,3 +67,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = "crc32(CAST(doc_id AS STRING)) % 10 = 0"
     scored = language_model.score_texts(_table(spark, folder, "documents"), learn_from=f"NOT {held_out}")
     return scored.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the terms that reveal it."""
+    return personal_data.personal_data_digests(personal_data.personal_data(_table(spark, folder, "documents")))
