@@ -105,11 +105,11 @@ def disclosing_terms(docs: DataFrame, base: DataFrame, scratch: Scratch) -> Data
     pairs = scratch.store(pairs.where(F.col("independent") >= LEAST_SURROUNDINGS), "pairs")
     of_entity = base.select("entity", "key", "copies").distinct().groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     words = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    of_term = words.groupBy("term").agg(F.count("*").alias("with_term")).join(pairs.select("term").distinct(), "term", "left_semi")
+    of_term = words.groupBy("term").agg(F.count("*").alias("with_term"))
     n = F.lit(float(docs.count()))
     told = F.log2(F.col("together") * n / (F.col("with_term") * F.col("with_entity")))
     share = told / F.nullif(F.log2(n / F.col("with_entity")), F.lit(0.0))
-    return pairs.join(of_term, "term").join(of_entity, "entity").select("entity", "term", share.alias("share"))
+    return of_term.join(pairs, "term").join(of_entity, "entity").select("entity", "term", share.alias("share"))
 
 
 def _spans_by_text(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
