@@ -9,6 +9,7 @@ the transforms in :mod:`stationflow.plans`, :mod:`stationflow.sources` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.plans import forecast, incremental, landing, marts, neighbours, quality, refresh, reports, sketches, staging
 from stationflow.session import configure, scratch_dir
@@ -395,7 +396,31 @@ def quality_report(spark: SparkSession, base_dir: str, warehouse: str | None = N
     """Publish the four relations, then run the seventeen declared checks on them."""
     configure(spark)
     published = refresh.publish(spark, avail_records(spark, base_dir), station_records(spark, base_dir), warehouse or scratch_dir(spark, "warehouse"))
-    return refresh.run_quality(spark, published)
+    return refresh.run_quality(published)
+
+
+def landed_full_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None, loaded_before: tuple[str, ...] = ("2026-03-01 18:00:00",)) -> DataFrame:
+    """From landed files to published marts: load the raw tables, stage from them, publish and check.
+
+    Runs once for the files loaded before each given time (UTC) and then for all; every run adds the files that the
+    raw tables in ``warehouse`` lack and replaces the marts.  Returns the hourly mart as any session finds it."""
+    files = landed_files(configure(spark), base_dir)
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    for end in loaded_before:
+        refresh.landed_refresh(spark, files.where(F.col("loaded_at") < F.lit(end).cast("timestamp")), warehouse)
+    return refresh.landed_refresh(spark, files, warehouse).store.read("mart_station_availability")
+
+
+def mart_releases(spark: SparkSession, base_dir: str, warehouse: str | None = None, loaded_before: tuple[str, ...] = ("2026-03-09 00:00:00",)) -> DataFrame:
+    """Publish a release of the records loaded before each given time (UTC), then one of all records.
+
+    Returns the rows of every relation of every release, read back from ``warehouse``, and which release is live."""
+    avail, stations = avail_records(configure(spark), base_dir), station_records(spark, base_dir)
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    for end in loaded_before:
+        known = F.col("loaded_at") < F.lit(end).cast("timestamp")
+        refresh.publish(spark, avail.where(known), stations.where(known), warehouse)
+    return refresh.release_report(refresh.publish(spark, avail, stations, warehouse).store)
 
 
 def station_dim_merge(spark: SparkSession, base_dir: str) -> DataFrame:

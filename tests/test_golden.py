@@ -11,6 +11,7 @@ import datetime as dt
 import pytest
 
 from stationflow.plans import marts, quality, refresh, staging
+from stationflow.sinks.releases import Releases
 from tests.builders import avail_frame, reading, station, station_frame, ts
 
 A1 = "raw/availability/2026/03/01/10/availability_20260301_100000_000.json"
@@ -150,5 +151,5 @@ def test_a_second_refresh_replaces_the_first(spark, scratch):
     for bikes in (2, 5):
         avail = avail_frame(spark, [reading(E10, A1, "2026-03-01 11:01", 0, "S1", bikes, due=D.format("10:10"))])
         refresh.full_refresh(spark, avail, stations, scratch)
-        mart = spark.read.parquet(f"{scratch}/marts/mart_station_availability")
-        assert [r.avg_bikes_available for r in mart.collect()] == [bikes]
+        for mart in (Releases(spark, scratch).read("mart_station_availability"), spark.newSession().table("mart_station_availability")):
+            assert [r.avg_bikes_available for r in mart.collect()] == [bikes]
