@@ -12,6 +12,7 @@ from stationflow.functions.columns import (
     iso_utc_text,
     oui_flag,
     round_half_away,
+    stddev_of_sums,
     weekday_sunday0,
 )
 from stationflow.functions.json import json_integer, json_text, json_double
@@ -31,5 +32,6 @@ __all__ = [
     "json_text",
     "oui_flag",
     "round_half_away",
+    "stddev_of_sums",
     "weekday_sunday0",
 ]

@@ -59,10 +59,13 @@ def exact_stddev_rounded(c: str | Column) -> Column:
     than two values.
     """
     x = _col(c).cast("bigint")
-    n = F.count(x)
-    s1 = F.sum(x).cast("decimal(38,0)")
-    s2 = F.sum(x * x).cast("decimal(38,0)")
-    numerator = n.cast("decimal(38,0)") * s2 - s1 * s1
+    return stddev_of_sums(F.count(x), F.sum(x), F.sum(x * x))
+
+
+def stddev_of_sums(n: Column, total: Column, squares: Column) -> Column:
+    """The deviation of :func:`exact_stddev_rounded` from a count, a sum and a sum of squares."""
+    s1 = total.cast("decimal(38,0)")
+    numerator = n.cast("decimal(38,0)") * squares.cast("decimal(38,0)") - s1 * s1
     variance = numerator.cast("double") / (n * (n - 1)).cast("double")
     return F.when(n >= 2, round_half_away(F.sqrt(variance)))
 

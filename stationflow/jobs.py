@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.plans import forecast, incremental, landing, marts, neighbours, quality, refresh, reports, sketches, staging
+from stationflow.plans import forecast, incremental, landing, marts, neighbours, profile, quality, refresh, reports, sketches, staging
 from stationflow.session import configure, scratch_dir
 from stationflow.sinks import tables
 from stationflow.sources import landed, raw
@@ -436,6 +436,15 @@ def mart_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def profile_incremental_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Keep the weekday-by-hour profile current from each load day, without rereading earlier ones.
+
+    A later run with the same ``warehouse`` goes on where the last one ended."""
+    configure(spark)
+    root = warehouse or scratch_dir(spark, "profile")
+    return profile.profile_incremental_refresh(spark, avail_records(spark, base_dir), station_records(spark, base_dir), root)
+
+
 def mart_partitioned_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the hourly mart partitioned by UTC day and report each partition."""
     path = f"{scratch_dir(spark, 'export')}/mart_station_availability"

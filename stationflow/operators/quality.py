@@ -10,6 +10,10 @@ Each check counts failures:
 All checks on one relation are evaluated in a single aggregate pass (the
 ``unique`` check adds one grouped pass), and the results are returned as
 rows ``(model, column_name, check_name, failures, passed)``.
+
+A relation that is being written can be checked on the way (:func:`watch`, then
+:func:`watched_checks`): rows that break a rule are counted as they pass, and the
+stored table is read again only for ``unique`` and for values found unacceptable.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -42,13 +46,42 @@ def accepted_values(column: str, values: Sequence) -> Check:
     return Check(column, "accepted_values", tuple(values))
 
 
-def _failure_expr(check: Check) -> Column:
+def _broken(check: Check) -> Column:
+    """Whether a row breaks a rule that can be told from the row alone."""
     c = F.col(check.column)
     if check.name == "not_null":
-        return F.count_if(c.isNull())
+        return c.isNull()
+    if check.name == "accepted_values":
+        return F.coalesce(~c.isin(list(check.values)), F.lit(False))
+    raise ValueError(f"not a check of single rows: {check.name}")
+
+
+def _failure_expr(check: Check) -> Column:
     if check.name == "accepted_values":
-        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(check.values)), c))
-    raise ValueError(f"not an aggregate check: {check.name}")
+        return F.count_distinct(F.when(_broken(check), F.col(check.column)))
+    return F.count_if(_broken(check))
+
+
+def watch(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, Observation]:
+    """``df`` and an observation that counts, while ``df`` is written, the rows that break each check."""
+    seen = Observation()
+    counts = [F.count_if(_broken(c)).alias(f"c{i}") for i, c in enumerate(checks) if c.name != "unique"]
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts), seen
+
+
+def watched_checks(stored: DataFrame, seen: Observation, model: str, checks: Sequence[Check]) -> DataFrame:
+    """The rows of :func:`run_checks` for a relation watched while ``stored`` was written."""
+    counts = seen.get
+    known, open_ = [], []
+    for i, c in enumerate(checks):
+        broken = counts.get(f"c{i}")
+        if broken is None or (broken and c.name == "accepted_values"):
+            open_.append(c)
+        else:
+            known.append((model, c.column, c.name, broken, broken == 0))
+    schema = "model string, column_name string, check_name string, failures bigint, passed boolean"
+    report = stored.sparkSession.createDataFrame(known, schema)
+    return report.unionByName(run_checks(stored, model, open_)) if open_ else report
 
 
 def run_checks(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from stationflow.operators.quality import watch
 from stationflow.plans import marts, quality, refresh, staging
 from stationflow.sinks.releases import Releases
 from tests.builders import avail_frame, reading, station, station_frame, ts
@@ -136,6 +138,18 @@ def test_quality_suite_fails_exactly_six_checks(feeds):
     assert all(r.failures == 0 for r in report if r.passed)
 
 
+def test_checks_made_while_writing_report_the_same(spark, feeds, scratch):
+    odd = {**feeds, "mart_demand_forecast": feeds["mart_demand_forecast"].withColumn("hour_of_day", F.col("hour_of_day") + 20)}
+    stored, seen = {}, {}
+    for name, df in odd.items():
+        watched, seen[name] = watch(df, quality.SUITE[name])
+        watched.write.parquet(f"{scratch}/{name}")
+        stored[name] = spark.read.parquet(f"{scratch}/{name}")
+    found, expected = (sorted(map(tuple, x.collect())) for x in (quality.watched_report(stored, seen), quality.quality_report(odd)))
+    assert found == expected
+    assert ("mart_demand_forecast", "hour_of_day", "accepted_values", 2, False) in found
+
+
 def test_laws(feeds):
     stg_rows = feeds["stg_availability"].count()
     hourly = feeds["mart_station_availability"].collect()
