@@ -259,10 +259,10 @@ def hourly_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 def record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Set aside availability records lacking a station code or bike count, with the reason.
 
-    The failing rows are written to a quarantine table; staging reads only the
-    rows that pass (the same validity rule)."""
-    quarantined = reports.record_quarantine(avail_records(configure(spark), base_dir))
-    return tables.materialize(spark, quarantined, f"{scratch_dir(spark, 'quarantine')}/avail_records")
+    The failing rows are written to a quarantine table, the others to the table that staging goes on with."""
+    records, root = avail_records(configure(spark), base_dir), scratch_dir(spark, "quarantine")
+    tables.overwrite(staging.availability_valid(records), f"{root}/availability_valid")
+    return tables.materialize(spark, reports.record_quarantine(records), f"{root}/avail_records")
 
 
 # ---- data-quality checks ----------------------------------------------------
@@ -423,17 +423,20 @@ def mart_releases(spark: SparkSession, base_dir: str, warehouse: str | None = No
     return refresh.release_report(refresh.publish(spark, avail, stations, warehouse).store)
 
 
-def station_dim_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert station files into a stored current-station table, one load day at a time."""
-    return incremental.station_dim_merge(spark, station_records(configure(spark), base_dir), scratch_dir(spark, "station_dim"))
+def station_dim_merge(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert station files into a stored current-station table, one load day at a time.
 
+    A later run with the same ``warehouse`` merges only files that are new."""
+    return incremental.station_dim_merge(spark, station_records(configure(spark), base_dir), warehouse or scratch_dir(spark, "station_dim"))
 
-def mart_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keep the hourly mart current batch by batch, recomputing only touched station-hours."""
+
+def mart_incremental_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Keep the hourly mart current batch by batch, recomputing only touched station-hours.
+
+    A later run with the same ``warehouse`` goes on where the last one ended."""
     configure(spark)
-    return incremental.mart_incremental_refresh(
-        spark, avail_records(spark, base_dir), station_records(spark, base_dir), scratch_dir(spark, "incremental_mart")
-    )
+    root = warehouse or scratch_dir(spark, "incremental_mart")
+    return incremental.mart_incremental_refresh(spark, avail_records(spark, base_dir), station_records(spark, base_dir), root)
 
 
 def profile_incremental_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -445,27 +448,28 @@ def profile_incremental_refresh(spark: SparkSession, base_dir: str, warehouse: s
     return profile.profile_incremental_refresh(spark, avail_records(spark, base_dir), station_records(spark, base_dir), root)
 
 
-def mart_partitioned_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the hourly mart partitioned by UTC day and report each partition."""
-    path = f"{scratch_dir(spark, 'export')}/mart_station_availability"
+def mart_partitioned_export(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the hourly mart partitioned by UTC day, replacing the days it holds, and report each partition."""
+    path = f"{warehouse or scratch_dir(spark, 'export')}/mart_station_availability"
     incremental.export_partitioned(mart_station_availability(spark, base_dir), path)
     return incremental.partition_report(spark, path)
 
 
 def backfill_hour_range(
-    spark: SparkSession, base_dir: str, start: str = "2026-03-05 00:00:00", end: str = "2026-03-07 00:00:00"
+    spark: SparkSession, base_dir: str, start: str = "2026-03-05 00:00:00", end: str = "2026-03-07 00:00:00", warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild the stored hourly mart for the hours in ``[start, end)`` (UTC) only.
 
-    The stored mart is first exported partitioned by day; the backfill then
-    rewrites only the day partitions the range touches."""
+    Works on the mart that :func:`mart_partitioned_export` keeps in ``warehouse``, which is exported first if it is
+    not there; only the day partitions that the range touches are rewritten."""
     configure(spark)
     root = scratch_dir(spark, "backfill")
     stg_a, stg_s = _stg(spark, base_dir)
     stg_a = tables.materialize(spark, stg_a, f"{root}/stg_availability")
     stg_s = tables.materialize(spark, stg_s, f"{root}/stg_stations")
-    path = f"{root}/mart_station_availability"
-    incremental.export_partitioned(marts.mart_station_availability(stg_a, stg_s), path)
+    path = f"{warehouse or root}/mart_station_availability"
+    if not tables.exists(spark, path):
+        incremental.export_partitioned(marts.mart_station_availability(stg_a, stg_s), path)
     return incremental.backfill_hours(spark, stg_a, stg_s, path, start, end, f"{root}/backfill_staging")
 
 

@@ -8,11 +8,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow import jobs
 from stationflow.plans import marts, staging
 from stationflow.plans.incremental import IncrementalHourlyMart, backfill_hours, export_partitioned
 from stationflow.sinks import tables
 from tests.builders import avail_frame, reading, station, station_frame
 from tests.compare import assert_same_rows
+from tests.conftest import table_set
 
 E1, E2 = "2026-03-01T10:00:00+00:00", "2026-03-01T11:00:00+00:00"
 A1 = "raw/availability/2026/03/01/10/availability_20260301_100000_000.json"
@@ -98,6 +100,21 @@ def test_a_batch_that_died_midway_can_be_applied_again(spark, scratch, monkeypat
     assert IncrementalHourlyMart(spark, f"{scratch}/mart").processed == {"1", "2"}
 
 
+def test_later_runs_go_on_in_the_same_place(spark, scratch, monkeypatch):
+    folder = table_set("sf0.001")
+    merged = jobs.station_dim_merge(spark, folder, f"{scratch}/stations").toPandas()
+    mart = jobs.mart_incremental_refresh(spark, folder, f"{scratch}/mart").toPandas()
+    export = jobs.mart_partitioned_export(spark, folder, f"{scratch}/export").toPandas()
+    rebuilt = jobs.backfill_hour_range(spark, folder, warehouse=f"{scratch}/export").count()
+    assert rebuilt == ((mart.hour_bucket >= "2026-03-05") & (mart.hour_bucket < "2026-03-07")).sum()
+    with monkeypatch.context() as patched:  # nothing is left to merge or to recompute
+        patched.setattr(tables.VersionedTable, "commit", None)
+        patched.setattr(tables, "replace_partitions", None)
+        assert_same_rows(jobs.station_dim_merge(spark, folder, f"{scratch}/stations").toPandas(), merged)
+        assert_same_rows(jobs.mart_incremental_refresh(spark, folder, f"{scratch}/mart").toPandas(), mart)
+    assert_same_rows(jobs.mart_partitioned_export(spark, folder, f"{scratch}/export").toPandas(), export)
+
+
 def test_backfill_empties_a_day_without_readings(spark, scratch):
     readings = avail_frame(
         spark,

@@ -9,7 +9,7 @@ from stationflow.sources.tables import avail_records, landed_files, station_reco
 from stationflow.streaming.mart_refresh import StreamingMartRefresh
 from stationflow.streaming.raw_ingest import RawIngest
 from stationflow.streaming.status import StationStatusStream, empty_alerts
-from stationflow.plans import staging
+from stationflow.plans import marts, staging
 from tests.compare import assert_same_rows
 from tests.conftest import table_set
 
@@ -43,15 +43,32 @@ def test_raw_ingest_survives_restart_without_loss_or_repeat(spark, scratch):
     assert_same_rows(ingest.summary().toPandas(), jobs.raw_load(spark, folder).toPandas())
 
 
+class _Compared(StreamingMartRefresh):
+    """Compares both marts with a batch build of the rows received so far, after every batch."""
+
+    batches = 0
+
+    def process(self, batch, batch_id):
+        super().process(batch, batch_id)
+        type(self).batches += 1
+        avail, stations = self.received("avail_records"), self.received("station_records")
+        stg_a, stg_s = staging.stg_availability(avail), staging.stg_stations(stations, avail)
+        assert_same_rows(self.relation("mart_station_availability").toPandas(), marts.mart_station_availability(stg_a, stg_s).toPandas())
+        assert_same_rows(self.relation("mart_demand_forecast").toPandas(), marts.mart_demand_forecast(stg_a, stg_s).toPandas())
+
+
 def test_mart_refresh_stream_equals_batch(spark, scratch):
     folder = table_set("sf0.001")
     avail, stations = avail_records(spark, folder), station_records(spark, folder)
-    cut = _cut(avail)
-    for lo, hi in ((None, cut), (cut, None)):
-        _deliver(avail, f"{scratch}/in/a", lo, hi)
-        _deliver(stations, f"{scratch}/in/s", lo, hi)
-        job = StreamingMartRefresh(spark, f"{scratch}/in/a", f"{scratch}/in/s", scratch, avail.schema, stations.schema)
+    both = avail.unionByName(stations, allowMissingColumns=True)
+    days = sorted(r.d for r in both.select(F.to_date("loaded_at").alias("d")).distinct().collect())
+    for some in (days[:8], days[8:]):
+        for day in some:  # in load order, both feeds together
+            both.where(F.to_date("loaded_at") == F.lit(day)).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        job = _Compared(spark, f"{scratch}/log", scratch, avail.schema, stations.schema)
         job.run(max_files_per_trigger=4)
+    assert _Compared.batches == -(-len(days[:8]) // 4) + -(-len(days[8:]) // 4)
+    job.process(both.limit(0), 10_000)  # an empty batch changes nothing
     assert_same_rows(job.relation("mart_station_availability").toPandas(), jobs.mart_station_availability(spark, folder).toPandas())
     assert_same_rows(job.relation("mart_demand_forecast").toPandas(), jobs.mart_demand_forecast(spark, folder).toPandas())
 
