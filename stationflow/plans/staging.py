@@ -112,11 +112,15 @@ def availability_valid(records: DataFrame) -> DataFrame:
     return valid_availability(availability_typed(records))
 
 
-def dedup_readings(valid: DataFrame) -> DataFrame:
-    """One reading per (station, run): latest event time first (a missing time ranks first),
+def reading_order() -> list:
+    """Rank of a station's readings in one run: latest event time first (a missing time ranks first),
     then the later load, the greater file name and the lower position."""
-    order = [F.col("updated_at").desc_nulls_first(), *load_order(), *reading_content_order()]
-    return latest_per_key(valid, ["station_id", "ingested_at"], order)
+    return [F.col("updated_at").desc_nulls_first(), *load_order(), *reading_content_order()]
+
+
+def dedup_readings(valid: DataFrame) -> DataFrame:
+    """One reading per (station, run), the first under :func:`reading_order`."""
+    return latest_per_key(valid, ["station_id", "ingested_at"], reading_order())
 
 
 def stg_availability(records: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from stationflow.sources.tables import avail_records, landed_files, station_reco
 from stationflow.streaming.mart_refresh import StreamingMartRefresh
 from stationflow.streaming.raw_ingest import RawIngest
 from stationflow.streaming.status import StationStatusStream, empty_alerts
-from stationflow.plans import marts, staging
+from stationflow.plans import marts, reports, staging
+from tests.builders import avail_frame, reading, station_frame
 from tests.compare import assert_same_rows
 from tests.conftest import table_set
 
@@ -87,6 +88,24 @@ def test_status_and_alerts_stream_equal_batch(spark, scratch):
     assert_same_rows(job.current_alerts().toPandas(), batch_alerts.toPandas())
 
 
+def test_a_late_file_moves_status_and_alerts(spark, scratch):
+    """Made-up readings: a late run between two others withdraws one alert, raises another and leaves the status."""
+    stations = staging.stg_stations(station_frame(spark, []), avail_frame(spark, []))
+    runs = [("01T22", 4), ("02T01", 0), ("03T05", 3), ("02T00", 0), ("03T05", 0), (None, 0)]
+    job = StationStatusStream(spark, f"{scratch}/in", stations, scratch, stations.schema)
+    rows = []
+    for k, (run, bikes) in enumerate(runs):
+        envelope = run and f"2026-03-{run}:00:00+00:00"
+        rows.append(reading(envelope, "a.json", f"2026-03-04 0{k}:00", 0, "S1", bikes, due="2026-03-01T00:00:00+00:00"))
+        for _ in range(2):  # each batch is replayed
+            job.process(avail_frame(spark, rows[-1:]), k)
+        stg = staging.stg_availability(avail_frame(spark, rows))
+        assert sorted(map(repr, job.current_alerts().collect())) == sorted(map(repr, empty_alerts(stg).collect()))
+        assert_same_rows(job.current_status().toPandas(), reports.station_current_status(stg, stations).toPandas())
+    job.process(avail_frame(spark, []), 99)
+    assert job.current_alerts().count() == 2
+
+
 class _Pages:
     """A made-up feed of ``n`` availability records."""
 
