@@ -23,13 +23,20 @@ PART_CHARS = 200_000
 # The split pattern never runs from a visible character into white space, so a text can be cut there.
 _SAFE = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \t\n\r\f\v])")
 
+# White space as the split pattern knows it.  A stretch is one match, less its last character if a word follows.
+_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
 
 def rank_file(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     """A rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=2)
+# Takes a text as a single match.
+WHOLE = r"(?s:.+)"
+
+
+@lru_cache(maxsize=4)
 def load_encoding(path: str, pattern: str = PATTERN):
     """The encoding of a rank file (one base64 token and its rank per line)."""
     import tiktoken
@@ -51,11 +58,28 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[begin:]
 
 
-def encode_text(encoding, text: str) -> np.ndarray:
-    """Token ids of a whole text; strings of special tokens are ordinary text."""
+def long_blanks(text: str, size: int = PART_CHARS) -> Iterator[tuple[int, int]]:
+    """Begin and end of every match of the split pattern that is white space of more than ``size`` characters."""
+    for found in _BLANKS.finditer(text):
+        end = found.end() - (found.end() < len(text))
+        if end - found.start() > size:
+            yield found.start(), end
+
+
+def encode_text(path: str, text: str) -> np.ndarray:
+    """Token ids of a whole text by a rank file; strings of special tokens are ordinary text.
+
+    Very long white space is encoded as the single match it is, since the library's search for it would run out of
+    stack."""
+    encoding = load_encoding(path)
     if len(text) <= PART_CHARS:
         return np.array(encoding.encode_ordinary(text), dtype=np.uint32)
-    return np.concatenate([np.array(encoding.encode_ordinary(p), dtype=np.uint32) for p in parts(text)])
+    ids, done = [], 0
+    for begin, end in [*long_blanks(text), (len(text), len(text))]:
+        ids += [encoding.encode_ordinary(part) for part in parts(text[done:begin])]
+        ids.append(load_encoding(path, WHOLE).encode_ordinary(text[begin:end]) if begin < end else [])
+        done = end
+    return np.concatenate([np.array(x, dtype=np.uint32) for x in ids])
 
 
 def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
@@ -67,9 +91,8 @@ def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     bounded_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
         for batch in batches:
-            ids = [encode_text(encoding, t or "") for t in batch.column("text").to_pylist()]
+            ids = [encode_text(path, t or "") for t in batch.column("text").to_pylist()]
             held = pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), held], ["doc_id", "n_tokens", "ids"])
 

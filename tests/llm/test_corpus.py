@@ -163,6 +163,21 @@ def test_long_texts_are_cut_without_effect():
     assert [i for p in byte_bpe.parts(text, 40) for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+def test_very_long_white_space_is_one_match(monkeypatch):
+    encoding = byte_bpe.load_encoding(byte_bpe.rank_file())
+    for blank in (" ", "\n", "\u3000", " \t\r\n"):
+        text = "\n".join(["a", blank * 3_000_000, "b", "", ""])
+        ids = byte_bpe.encode_text(byte_bpe.rank_file(), text)
+        assert encoding.decode_bytes(ids.tolist()).decode() == text
+    monkeypatch.setattr(byte_bpe, "PART_CHARS", 5)  # short texts take the way of long ones
+    rng = random.Random(7)
+    for _ in range(2000):
+        text = "".join(rng.choices([" ", "\n", "\t", "a", "é", "7", ".", "\xa0", "\x85", "\x1c", "    "], k=rng.randint(6, 40)))
+        for size in (5, 2):
+            monkeypatch.setattr(byte_bpe.long_blanks, "__defaults__", (size,))
+            assert byte_bpe.encode_text(byte_bpe.rank_file(), text).tolist() == encoding.encode_ordinary(text)
+
+
 def test_token_files_hold_all_ids(spark, docs, nothing, texts, scratch):
     from tokenizers import Tokenizer
 
