@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.plans import forecast, incremental, landing, marts, neighbours, profile, quality, refresh, reports, sketches, staging
+from stationflow.plans import forecast, incremental, landing, marts, neighbours, planning, profile, quality, refresh, reports, sketches, staging
 from stationflow.session import configure, scratch_dir
 from stationflow.sinks import tables
 from stationflow.sources import landed, raw
@@ -183,7 +183,34 @@ def empty_full_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rebalancing_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per district, the emptiest and fullest stations of the latest run."""
-    return reports.rebalancing_candidates(*_stg(spark, base_dir))
+    latest = staging.latest_run_readings(avail_records(configure(spark), base_dir))
+    return reports.rebalancing_candidates(latest, stg_stations(spark, base_dir))
+
+
+def rebalancing_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Truck moves within each district for the latest run, nearest pairs first."""
+    latest = staging.latest_run_readings(avail_records(configure(spark), base_dir))
+    return planning.rebalancing_moves(latest, stg_stations(spark, base_dir))
+
+
+def unmet_demand_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures lost while stations stood empty, per station and hour of day."""
+    return planning.unmet_demand_estimate(stg_availability(spark, base_dir))
+
+
+def station_hourly_local_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly availability per station by the operator's local time."""
+    return planning.station_hourly_local_time(mart_station_availability(spark, base_dir))
+
+
+def mart_restatement_report(spark: SparkSession, base_dir: str, loaded_before: str = "2026-03-09 00:00:00") -> DataFrame:
+    """Station-hours before a time (UTC) that records loaded since then have restated."""
+    avail, stations = avail_records(configure(spark), base_dir), station_records(spark, base_dir)
+    known = F.col("loaded_at") < F.lit(loaded_before).cast("timestamp")
+    before, after = (
+        marts.mart_station_availability(staging.stg_availability(a), staging.stg_stations(s, a)) for a, s in [(avail.where(known), stations.where(known)), (avail, stations)]
+    )
+    return planning.mart_restatement_report(before, after, loaded_before)
 
 
 def bike_flow_hourly(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -425,11 +425,9 @@ def empty_full_share_daily(stg: DataFrame) -> DataFrame:
     )
 
 
-def rebalancing_candidates(stg: DataFrame, stations: DataFrame, top: int = 5) -> DataFrame:
-    """Per district, the emptiest and fullest stations of the latest run."""
-    last_run = stg.agg(F.max("ingested_at").alias("ingested_at"))
-    latest = stg.join(F.broadcast(last_run), "ingested_at", "inner").select("station_id", "bikes_available")
-    with_dim = latest.join(
+def rebalancing_candidates(latest: DataFrame, stations: DataFrame, top: int = 5) -> DataFrame:
+    """Per district, the emptiest and fullest stations of the latest run, whose readings are ``latest``."""
+    with_dim = latest.select("station_id", "bikes_available").join(
         stations.where(F.col("city_district").isNotNull()).select("station_id", "city_district", "capacity"),
         "station_id",
         "inner",

@@ -128,6 +128,13 @@ def stg_availability(records: DataFrame) -> DataFrame:
     return dedup_readings(valid_availability(type_availability(records))).select(*STG_AVAILABILITY_COLUMNS)
 
 
+def latest_run_readings(records: DataFrame) -> DataFrame:
+    """The rows of :func:`stg_availability` of the latest run; records of other runs are left out before the dedup."""
+    valid = valid_availability(type_availability(records))
+    last = valid.agg(F.max("ingested_at").alias("ingested_at"))  # one row
+    return dedup_readings(valid.join(F.broadcast(last), "ingested_at")).select(*STG_AVAILABILITY_COLUMNS)
+
+
 def type_stations(records: DataFrame) -> DataFrame:
     """Cast and rename station records into the dimension shape, keeping lineage columns."""
     return records.select(
