@@ -9,8 +9,10 @@
    to the hub.  Documents are described by their differences from the most popular of their hubs: the
    shingles that only one of the two has.  Two documents with the same hub can only be similar if they
    share enough of these, and at least one if the hub is not similar to both, so only such pairs are
-   compared; those of a bucket with different hubs are sorted out by their sketches.  Either way no
-   group is written out as pairs, and no link within a bucket is lost.
+   compared.  Members of a bucket with another hub than its own share little with it but a common passage,
+   such as a licence.  They are compared with documents that share one of their rarest shingles, which
+   every similar one does and a common passage never makes.  Either way no group is written out as pairs,
+   and no link within a bucket is lost.
 
 With 32 bands of 4 values, two documents at a similarity of 0.8 share no bucket once in ten million
 cases.
@@ -36,8 +38,11 @@ BINS = BANDS * BAND_SIZE
 # 0.8 they agree in 102 on average, with a deviation of 4.5.
 LEAST_AGREEING = 64
 
+# Keys from here on stand for rows whose doc_id is null or has several texts.
+OWN_KEYS = 1 << 62
+
 _SIGNED = pa.schema(
-    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]
+    [("id", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]
 )
 
 
@@ -45,8 +50,18 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel().view(np.int64)))
 
 
+def _with_keys(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """(id, doc_id, text): the given id, and one that each different text has for itself."""
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    digest = F.xxhash64("text")
+    several = rows.where("id IS NOT NULL").groupBy("id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low <> high")
+    several = scratch.store(several.select("id", F.lit(True).alias("several")), "repeated-ids", keep=True)
+    own = F.xxhash64("id", "text").bitwiseAND(F.lit(OWN_KEYS - 1)) + F.lit(OWN_KEYS)
+    return rows.join(several, "id", "left").select("id", F.when(F.col("several") | F.col("id").isNull(), own).otherwise(F.col("id")).alias("doc_id"), "text")
+
+
 def _sign(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, n_shingles, set digest, band keys, sketch of 4 bits per bin) of each document."""
+    """(id, doc_id, n_shingles, set digest, band keys, sketch of 4 bits per bin) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -60,11 +75,32 @@ def _sign(docs: DataFrame, shingle: int) -> DataFrame:
             sketch = np.bitwise_or.reduce(nibbles << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=2)
             digests = set_digests(codes, borders)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(borders)), pa.array(digests[0]), pa.array(digests[1]), _lists(bands), _lists(sketch)], schema=_SIGNED
+                [part.column("id"), part.column("doc_id"), pa.array(np.diff(borders)), pa.array(digests[0]), pa.array(digests[1]), _lists(bands), _lists(sketch)], schema=_SIGNED
             )
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch array<bigint>"
-    return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(run, schema)
+    schema = "id bigint, doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch array<bigint>"
+    return docs.mapInArrow(run, schema)
+
+
+def _rarest(texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """(doc_id, shingle): so many of each text's rarest shingles that any two similar texts share one.
+
+    A text lacks at most a share of 1 - threshold of its shingles in a similar one, so one more than that is enough
+    as long as all texts rank shingles alike."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            codes = shingle_codes(part.column("text"), shingle)
+            sizes = np.diff(text_borders(codes, part.num_rows))
+            owners = pa.array(np.repeat(np.arange(part.num_rows), sizes))
+            hashes = (codes & np.uint64((1 << HASH_BITS) - 1)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(owners), pa.array(hashes), pa.array(np.repeat(sizes, sizes))], ["doc_id", "shingle", "n"])
+
+    every = texts.select("doc_id", "text").mapInArrow(run, "doc_id bigint, shingle bigint, n bigint")
+    held_by = every.groupBy("shingle").agg(F.count("*").alias("held_by"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("held_by", "shingle"))
+    ranked = every.join(held_by, "shingle").withColumn("nth", rank)
+    return ranked.where(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * threshold - 1e-6) + 1).select("doc_id", "shingle", "held_by").where("held_by > 1").drop("held_by")
 
 
 def _alike(a: str, b: str) -> Column:
@@ -108,16 +144,18 @@ def compare(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float)
 def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents whose sets of ``shingle``-word shingles have a Jaccard similarity of ``threshold``.
 
-    ``docs`` needs doc_id (not null) and text; other columns are not read.  A-Z count as a-z.  Returns
-    one row per document: doc_id, n_shingles, component_id (the smallest doc_id that can be reached
-    over links) and kept (true for that document).  A text with fewer words than a shingle has its
-    whole sequence as its set; texts without words are linked with nothing.  Rows that share a doc_id
-    are taken as one document with several texts.  ``threshold`` should be 0.8 or more, since pairs
-    below it may share no band."""
+    ``docs`` needs doc_id and text; other columns are not read.  A-Z count as a-z.  Returns one row for
+    every row: doc_id, n_shingles, component_id (the smallest doc_id that can be reached over links) and
+    kept (true for the document with that id).  A text with fewer words than a shingle has its whole
+    sequence as its set; texts without words are linked with nothing.  Every row is a document of its own,
+    also where ids are null or repeated.  Where a group has no id at all, component_id is null and one text
+    is kept; rows with the same id and text are kept or left together.  Ids must lie below 2**62.
+    ``threshold`` should be 0.8 or more, since pairs below it may share no band."""
     spark = docs.sparkSession
     bounded_batches(spark)
     with Scratch(spark, "near-duplicates") as scratch:
-        signed = scratch.store(_sign(docs, shingle), "signed", keep=True)
+        keyed = _with_keys(docs, scratch)
+        signed = scratch.store(_sign(keyed, shingle), "signed", keep=True)
         classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("leader"))
         leaders = signed.join(classes.select("set_a", "set_b", F.col("leader").alias("doc_id")), ["set_a", "set_b", "doc_id"], "left_semi")
         leaders = scratch.store(leaders.select("doc_id", "n_shingles", "bands", "sketch").dropDuplicates(["doc_id"]), "leaders")
@@ -136,7 +174,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
             .where(_alike("x", "y"))
             .select("a", "b")
         )
-        texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+        texts = keyed.select("doc_id", "text")
         stars = scratch.store(compare(stars, texts, shingle, threshold), "stars")
         links = stars.where("linked").select("a", "b")
         found = scratch.store(components(links, scratch), "star-components")
@@ -178,17 +216,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
             .distinct()
         )
 
-        # the few members of a bucket that are described by another hub than its own are compared with all others
+        # members of a bucket that are described by another hub than its own are compared by their rarest shingles
         tops = described.select("doc_id", "top")
         members = placed.select("bucket", "doc_id", "component", "hub").join(tops, "doc_id").join(tops.toDF("hub", "hub_top"), "hub")
-        members = scratch.store(members.drop("hub"), "members")
-        strangers = members.where("top <> hub_top")
-        members = members.join(strangers.select("bucket").distinct(), "bucket", "left_semi").join(sketches, "doc_id")
+        members = scratch.store(members.drop("hub").withColumn("stranger", F.col("top") != F.col("hub_top")), "members")
+        met = members.join(members.where("stranger").select("bucket").distinct(), "bucket", "left_semi")
+        met = scratch.store(met.groupBy("doc_id").agg(F.min("component").alias("component"), F.min("top").alias("top"), F.max("stranger").alias("stranger")), "met")
+        rare = scratch.store(_rarest(texts.join(met.select("doc_id"), "doc_id", "left_semi"), shingle, threshold).join(met, "doc_id").join(sketches, "doc_id"), "rare")
         others = (
-            strangers.join(sketches, "doc_id")
+            rare.where("stranger")
             .alias("x")
-            .join(members.alias("y"), F.col("x.bucket") == F.col("y.bucket"))
-            .where("x.component <> y.component AND x.top <> y.top AND (y.top = y.hub_top OR x.doc_id < y.doc_id)")
+            .join(rare.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
+            .where("x.component <> y.component AND x.top <> y.top AND (NOT y.stranger OR x.doc_id < y.doc_id)")
             .where(_may_link("x", "y", threshold))
             .select(*pair)
             .distinct()
@@ -199,6 +238,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
 
     classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("leader"))
     placed = classes.join(final, F.col("leader") == F.col("node"), "left").select("set_a", "set_b", F.coalesce("component", "leader").alias("component"))
-    result = signed.where("n_shingles > 0").join(placed, ["set_a", "set_b"]).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
-    empty = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return result.union(empty).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    result = signed.where("n_shingles > 0").join(placed, ["set_a", "set_b"]).select("id", "doc_id", "n_shingles", "component")
+    result = result.union(signed.where("n_shingles = 0").select("id", "doc_id", "n_shingles", F.col("doc_id").alias("component")))
+    # a group may hold rows with keys of their own, whose ids count as well
+    named = result.where(F.col("doc_id") >= OWN_KEYS).groupBy("component").agg(F.min("id").alias("least_id"))
+    found = F.least(F.when(F.col("component") < OWN_KEYS, F.col("component")), F.col("least_id"))
+    result = result.join(named, "component", "left").withColumn("component_id", found)
+    kept = F.coalesce(F.col("id") == F.col("component_id"), F.col("component_id").isNull() & (F.col("doc_id") == F.col("component")))
+    return result.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", kept.alias("kept"))

@@ -61,18 +61,19 @@ def nothing(docs):
     return docs.where("doc_id < 0")
 
 
-def test_near_duplicates_match_all_pairs(docs, nothing, texts):
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates_match_all_pairs(docs, nothing, texts, size):
     sets = {}
     for i, t in texts.items():
         w = WORD.findall(lower(t or ""))
-        sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+        sets[i] = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     least = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     least[a] = min(least[a], least[b])
-    found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
+    found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, size).collect()}
     assert {i: r.component_id for i, r in found.items()} == least
     assert all(r.n_shingles == len(sets[i]) and r.kept == (least[i] == i) for i, r in found.items())
     assert near_duplicates.near_duplicates(nothing).count() == 0
@@ -89,6 +90,45 @@ def test_near_duplicates_among_excerpts_of_one_text(spark):
     assert [r.component_id for r in found] == [0, *(k - (k % 2 == 0) for k in range(1, len(texts)))]
 
 
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_near_duplicates_with_null_and_repeated_ids(spark, tasks):
+    """Every row counts for itself, in whatever tasks the rows lie."""
+    rng = random.Random(11)
+    a, b, c, d = (" ".join(f"w{rng.randrange(500)}" for _ in range(80)) for _ in range(4))
+    near = {t: t + " more" for t in (a, b, c, d)}
+    rows = [(1, a), (1, b), (2, near[a]), (0, near[b]), (None, c), (None, near[c]), (None, d), (3, near[d]), (5, ""), (None, None), (7, a), (7, a)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(tasks)
+    found = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs, shingle=4).collect()), key=repr)
+    without_id = [r for r in found if r[:2] == (None, None)]
+    assert sorted(r[2] for r in without_id) == [False, True, True]  # one of the two alike, and the empty one
+    named = [(1, 1, True), (1, 0, False), (2, 1, False), (0, 0, True), (None, 3, False), (3, 3, True), (5, 5, True), (7, 1, False), (7, 1, False)]
+    assert [r for r in found if r not in without_id] == sorted(named, key=repr)
+
+
+def test_documents_with_a_common_half_make_few_pairs(spark, monkeypatch):
+    """Texts that share a made-up licence meet in buckets, but only similar ones are compared."""
+    rng = random.Random(12)
+    licence = " ".join(f"l{k}" for k in range(60))
+
+    def text() -> str:
+        return licence + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))
+
+    texts = [text() for _ in range(600)]
+    texts += [t + " more" for t in texts[:40]]
+    compared = []
+    real = near_duplicates.compare
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return real(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "compare", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, shingle=4).collect()}
+    assert found == {k: k - 600 if k >= 600 else k for k in range(640)}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_repeated_passages_match_all_windows(docs, nothing, texts):
     seen, expected = set(), {}
     for i, t in texts.items():
