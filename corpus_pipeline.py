@@ -2,6 +2,11 @@
 
 ``run(spark, folder)`` takes the ``documents`` of a folder through all stages.  Every stage's result is
 stored as Parquet and read again by the next, so a lost executor never repeats an earlier stage.
+
+Odd rows have the same meaning in every stage.  A null or empty text counts as a text without words.  Rows without
+a doc_id leave with the first stage, since nothing tells them apart.  Rows that share a doc_id are decided on
+together: they stay if one of them does.  Further columns pass through the first four stages untouched.  An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,18 +26,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, the one with the smallest doc_id."""
     kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds."""
+    """Documents without the passages that an earlier one holds; one that holds nothing else becomes blank."""
     return passages.remove_passages(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that their sources have the target weights."""
+    """Documents repeated or left out so that their sources have the target weights; no source counts as one."""
     return mixing.apply_mix(docs)
 
 
@@ -51,9 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` of a folder."""
+    """All stages over the ``documents`` of a folder.  A stage's table is deleted once the next has read it."""
     scratch = Scratch(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, folder), name, keep=True)
+    for k, (name, stage) in enumerate(STAGES):
+        docs = scratch.store(stage(spark, docs, folder), name, keep=k == len(STAGES) - 1)
+        if k:
+            scratch.drop(STAGES[k - 1][0])
     return docs
