@@ -6,6 +6,11 @@ good part adds to it.  That last difference cannot be negative, so its estimate
 would fall below (the non-negative unbiased risk).  With logistic loss the minimiser is the probability
 of being good, and Newton steps reach it in a few passes; each pass sums gradients over all rows in
 parallel, and only those sums reach the driver.
+
+What the classifier sees of a text is its make-up (kinds of characters, repetition, length) and its language:
+how much more often its words, pairs of neighbouring words and runs of four bytes occur in trusted text than in
+all text.  These are counted over the whole corpus in tables of fixed size, at hashed places.  Each half of the
+corpus is described by the counts of the other half, so no text is judged by words that it brought in itself.
 """
 
 from __future__ import annotations
@@ -17,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.words import bounded_batches, mixed, scan, slices
+from stationflow.llm.words import Words, bounded_batches, mixed, scan, slices, window_starts
 from stationflow.sinks.storage import Scratch
 
 # Shares of a text's bytes that its features are made of.
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b"#*$%&@^~=+_", b"|\\/<>{}[]", b".,;:'\"()-", b"\n"]
-N_FEATURES = 2 * (len(_CLASSES) + 3) + 2
+GRAMS = 3  # words, pairs of words, runs of four bytes
+PLACES = 1 << 16  # of each kind's table; different grams may share a place
+N_FEATURES = 2 * (len(_CLASSES) + 3) + 2 + GRAMS
 _BINS = 200
 
 
@@ -31,10 +38,26 @@ def _per_text(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return sums[borders[1:]] - sums[borders[:-1]]
 
 
-def features(texts: pa.Array) -> np.ndarray:
+def grams(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of gram: the places of all grams in reading order, and where each text's grams begin."""
+    shift = np.uint64(64 - PLACES.bit_length() + 1)
+    pairs = mixed(words.key[:-1] * np.uint64(3) + words.key[1:])
+    inner = window_starts(words, 2)
+    held = [(words.key, words.first), (pairs[inner], np.searchsorted(inner, words.first))]
+    data = words.data.astype(np.uint32)
+    runs = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24 if len(data) > 3 else data[:0]
+    runs = runs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    # a run that crosses into the next text belongs to none
+    size = np.diff(words.text_at)
+    whole = np.arange(len(runs)) + 4 <= np.repeat(words.text_at[1:], size)[: len(runs)]
+    held.append((runs[whole], np.concatenate(([0], np.cumsum(np.maximum(size - 3, 0))))))
+    return [((key >> shift).astype(np.int64), first) for key, first in held]
+
+
+def features(words: Words, half: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """One row of numbers per text: shares of kinds of characters and of recurring words, as they are and
-    on a scale that tells little from none, and the length.  All are 0 for an empty text."""
-    words = scan(texts)
+    on a scale that tells little from none, the length, and the mean of ``ratios[half]`` over the text's grams
+    of each kind.  All are 0 for an empty text."""
     size = np.maximum(np.diff(words.text_at), 1)
     count = np.maximum(np.diff(words.first), 1)
     shares = []
@@ -55,17 +78,57 @@ def features(texts: pa.Array) -> np.ndarray:
     shares.append(np.minimum(_per_text(words.end - words.start, words.first) / count / 50, 1.0))
     shares = np.stack(shares, axis=1)
     length = np.log1p(np.diff(words.first))[:, None] / 10
-    return np.concatenate([shares, shares / (shares + 0.01), length, length**2], axis=1)
+    language = []
+    for kind, (place, first) in enumerate(grams(words)):
+        of = np.repeat(half, np.diff(first))
+        language.append(_per_text(ratios[of, kind, place], first) / np.maximum(np.diff(first), 1))
+    return np.concatenate([shares, shares / (shares + 0.01), length, length**2, np.stack(language, axis=1)], axis=1)
+
 
+def count_grams(marked: DataFrame) -> np.ndarray:
+    """Grams of trusted texts and of all texts: counts by half, kind and place."""
+    shape = (2, 2, GRAMS, PLACES)
 
-def _describe(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, dtype=np.int64)
         for part in slices(batches):
-            rows = features(part.column("text"))
+            half, trusted = (part.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("half", "trusted"))
+            for kind, (place, first) in enumerate(grams(scan(part.column("text")))):
+                group = np.repeat(half * 2 + trusted, np.diff(first))
+                found = np.bincount(group * PLACES + place, minlength=4 * PLACES).reshape(2, 2, PLACES)
+                counts[0, :, kind] += found[:, 1]
+                counts[1, :, kind] += found.sum(axis=1)
+        trusted, every = counts.reshape(2, -1)
+        used = np.flatnonzero(every)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(trusted[used]), pa.array(every[used])], ["place", "trusted", "every"])
+
+    rows = marked.select("text", "half", "trusted").mapInArrow(run, "place bigint, trusted bigint, every bigint")
+    summed = rows.groupBy("place").agg(F.sum("trusted").alias("trusted"), F.sum("every").alias("every")).toPandas()  # one row per place
+    counts = np.zeros((2, 2 * GRAMS * PLACES))
+    counts[:, summed["place"].to_numpy(np.int64)] = summed[["trusted", "every"]].to_numpy(float).T
+    return counts.reshape(shape)
+
+
+def gram_ratios(counts: np.ndarray) -> np.ndarray:
+    """Log of how much more often trusted text has a gram than all text, by half, kind and place.
+
+    A half gets the ratios of the other one.  Each place counts as if trusted text had as many further grams as
+    there are places, spread like all text, so few trusted texts say little."""
+    trusted, every = counts[:, ::-1]
+    share = (every + 1) / (every.sum(axis=-1, keepdims=True) + PLACES)
+    return np.log((trusted / share + PLACES) / (trusted.sum(axis=-1, keepdims=True) + PLACES))
+
+
+def _describe(marked: DataFrame, ratios: np.ndarray) -> DataFrame:
+    shared = marked.sparkSession.sparkContext.broadcast(ratios)  # of fixed size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            rows = features(scan(part.column("text")), part.column("half").to_numpy(), shared.value)
             at = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(at, pa.array(rows.ravel()))], ["doc_id", "features"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "learnt", "trusted")), pa.ListArray.from_arrays(at, pa.array(rows.ravel()))], ["doc_id", "learnt", "trusted", "features"])
 
-    return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(run, "doc_id bigint, features array<double>")
+    return marked.mapInArrow(run, "doc_id bigint, learnt boolean, trusted boolean, features array<double>")
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -149,8 +212,9 @@ def fit(described: DataFrame, steps: int = 10, ridge: float = 0.01) -> tuple[np.
         if step == 0:
             moments = 4 * unlabelled["curve"]  # all scores are 0.5, so the curvature is a quarter of them
             penalty = ridge * np.diag(np.append(np.diag(moments)[:-1], 0.0)) + 1e-9 * np.eye(len(weights))
-        if step >= steps // 2:
+        if step == steps // 2:
             prior = class_prior(unlabelled["seen"], trusted["seen"], trusted["n"])
+        if step >= steps // 2:
             # risk = prior * E_t[loss(good)] + max(0, E_u[loss(bad)] - prior * E_t[loss(bad)])
             if unlabelled["loss"] < prior * trusted["loss"]:
                 weights = (weights + sound) / 2
@@ -173,11 +237,13 @@ def classify(docs: DataFrame, trusted: DataFrame, learn_from: str = "true", thre
     spark = docs.sparkSession
     bounded_batches(spark)
     scratch = Scratch(spark, "quality")
-    described = scratch.store(_describe(docs), "features", keep=True)
     marks = trusted.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit(True).alias("trusted")).distinct()
-    learnt = described.where(learn_from).join(marks, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    weights, _ = fit(scratch.store(learnt, "learnt"))
-    scratch.drop("learnt")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    rows = rows.withColumn("learnt", F.coalesce(F.expr(learn_from), F.lit(False))).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
+    marked = rows.join(marks, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    ratios = gram_ratios(count_grams(marked.where("learnt")))
+    described = scratch.store(_describe(marked, ratios), "features", keep=True)
+    weights, _ = fit(described.where("learnt"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
