@@ -28,7 +28,8 @@ from stationflow.sinks.storage import Scratch
 # Shares of a text's bytes that its features are made of.
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b"#*$%&@^~=+_", b"|\\/<>{}[]", b".,;:'\"()-", b"\n"]
 GRAMS = 3  # words, pairs of words, runs of four bytes
-PLACES = 1 << 16  # of each kind's table; different grams may share a place
+PLACES = 1 << 14  # of each kind's table; different grams may share a place
+WORD_TEACHERS = 200_000  # about so many trusted documents, at most, show which grams trusted text prefers
 N_FEATURES = 2 * (len(_CLASSES) + 3) + 2 + GRAMS
 _BINS = 200
 
@@ -119,16 +120,16 @@ def gram_ratios(counts: np.ndarray) -> np.ndarray:
     return np.log((trusted / share + PLACES) / (trusted.sum(axis=-1, keepdims=True) + PLACES))
 
 
-def _describe(marked: DataFrame, ratios: np.ndarray) -> DataFrame:
-    shared = marked.sparkSession.sparkContext.broadcast(ratios)  # of fixed size
+def _describe(rows: DataFrame, ratios: np.ndarray) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(ratios)  # of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            rows = features(scan(part.column("text")), part.column("half").to_numpy(), shared.value)
-            at = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "learnt", "trusted")), pa.ListArray.from_arrays(at, pa.array(rows.ravel()))], ["doc_id", "learnt", "trusted", "features"])
+            found = features(scan(part.column("text")), part.column("half").to_numpy(), shared.value)
+            at = pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("learnt"), pa.ListArray.from_arrays(at, pa.array(found.ravel()))], ["doc_id", "learnt", "features"])
 
-    return marked.mapInArrow(run, "doc_id bigint, learnt boolean, trusted boolean, features array<double>")
+    return rows.mapInArrow(run, "doc_id bigint, learnt boolean, features array<double>")
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -230,6 +231,9 @@ def fit(described: DataFrame, steps: int = 10, ridge: float = 0.01) -> tuple[np.
 def classify(docs: DataFrame, trusted: DataFrame, learn_from: str = "true", threshold: float = 0.3) -> DataFrame:
     """Score every document by its chance to be good.
 
+    All texts count for what is common; which words trusted text prefers is learnt from WORD_TEACHERS of the
+    trusted documents, and the classifier is then fitted on all of them.
+
     ``docs`` needs doc_id (not null) and text; other columns are not read.  ``trusted`` lists doc_ids of
     good documents.  ``learn_from`` is a condition on doc_id: only documents that meet it are learnt from,
     with or without trust.  Returns doc_id, score (0 to 1) and predicted (1 from ``threshold`` on) for every
@@ -240,10 +244,13 @@ def classify(docs: DataFrame, trusted: DataFrame, learn_from: str = "true", thre
     marks = trusted.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit(True).alias("trusted")).distinct()
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     rows = rows.withColumn("learnt", F.coalesce(F.expr(learn_from), F.lit(False))).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
-    marked = rows.join(marks, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    ratios = gram_ratios(count_grams(marked.where("learnt")))
-    described = scratch.store(_describe(marked, ratios), "features", keep=True)
-    weights, _ = fit(described.where("learnt"))
+    # few enough to be sent to all workers, so that texts stay where they are
+    teachers = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * WORD_TEACHERS / max(marks.count(), 1))
+    taught = rows.where("learnt").join(F.broadcast(teachers), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    described = scratch.store(_describe(rows, gram_ratios(count_grams(taught))), "features", keep=True)
+    learnt = described.where("learnt").join(marks, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    weights, _ = fit(scratch.store(learnt, "learnt"))
+    scratch.drop("learnt")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
