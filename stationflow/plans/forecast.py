@@ -23,7 +23,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -176,8 +175,17 @@ def empty_risk(stg: DataFrame, stations: DataFrame) -> DataFrame:
     if train.isEmpty():
         return data.select(*keys, F.lit(None).cast("double").alias("empty_risk"), *outcome)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(train)
-    scored = model.transform(assembled)
-    return scored.select(*keys, vector_to_array("probability")[1].alias("empty_risk"), *outcome)
+    scored = data.fillna(0.0, subset=FEATURES)
+    return scored.select(*keys, _probability(model.coefficients.toArray(), model.intercept).alias("empty_risk"), *outcome)
+
+
+def _probability(weights, intercept: float) -> Column:
+    """The logistic model as a column.
+
+    A fitted model carries its training summary, and with it the session, into the tasks that apply it; once the
+    session has observed a query, that cannot be sent."""
+    margin = sum((F.col(name) * F.lit(float(w)) for name, w in zip(FEATURES, weights)), F.lit(0.0)) + F.lit(float(intercept))
+    return 1 / (1 + F.exp(-margin))
 
 
 def forecast_accuracy(readings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stationflow import jobs
@@ -43,6 +44,14 @@ def test_empty_risk_separates_held_out_runs(spark):
     assert scored.count() == jobs.stg_availability(spark, table_set("sf0.01")).count()
 
 
+def test_empty_risk_is_scored_after_the_session_observed_a_query(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    scored = jobs.empty_risk_classifier(spark, table_set("sf0.001"))
+    assert scored.where("empty_risk BETWEEN 0 AND 1").count() == scored.count() > 0
+
+
 @pytest.mark.parametrize("table_set_name", ["sf0.001", "odd"])
 def test_forecast_accuracy_matches_a_direct_computation(spark, table_set_name):
     import numpy as np
