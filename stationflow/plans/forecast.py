@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from stationflow.functions import hour_bucket, hour_of_day, weekday_sunday0
 from stationflow.operators.dimension import attach_dimension
 from stationflow.operators.islands import previous_value
+from stationflow.sinks.storage import Scratch
 
 # Days of history right before a window that measure a station's recent level.
 RECENT_DAYS = 3
@@ -163,20 +164,22 @@ def empty_risk(stg: DataFrame, stations: DataFrame) -> DataFrame:
 
     Columns: ``station_id, ingested_at, bikes_available, empty_risk, empty_next, held_out``.  A history
     too short to learn from gives null risks."""
-    data = risk_features(stg, stations)
+    # Deduplicating the history is the costly step, so it runs once; all else reads what it stored.
+    with Scratch(stg.sparkSession, "empty-risk") as work:
+        readings = work.store(stg.select("station_id", "ingested_at", "bikes_available", "docks_available", "is_renting"), "readings")
+        data = work.store(risk_features(readings, stations).fillna(0.0, subset=FEATURES), "features", keep=True)
     cutoff = data.agg(F.max("ingested_at")).first()[0]
     split = F.lit(cutoff and cutoff - dt.timedelta(days=HORIZON_DAYS)).cast("timestamp")
     keys = ["station_id", "ingested_at", "bikes_available"]
     outcome = [(F.col("label") == 1.0).alias("empty_next"), (F.col("ingested_at") > split).alias("held_out")]
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(
-        data.fillna(0.0, subset=FEATURES)
-    )
-    train = assembled.where((F.col("ingested_at") <= split) & F.col("label").isNotNull())
+    train = data.where((F.col("ingested_at") <= split) & F.col("label").isNotNull())
     if train.isEmpty():
         return data.select(*keys, F.lit(None).cast("double").alias("empty_risk"), *outcome)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(train)
-    scored = data.fillna(0.0, subset=FEATURES)
-    return scored.select(*keys, _probability(model.coefficients.toArray(), model.intercept).alias("empty_risk"), *outcome)
+    # Equal examples count as one with their number as weight, which teaches the same with less to keep in memory.
+    examples = train.groupBy("label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    examples = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(examples)
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.001).fit(examples)
+    return data.select(*keys, _probability(model.coefficients.toArray(), model.intercept).alias("empty_risk"), *outcome)
 
 
 def _probability(weights, intercept: float) -> Column:

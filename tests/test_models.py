@@ -52,6 +52,15 @@ def test_empty_risk_is_scored_after_the_session_observed_a_query(spark):
     assert scored.where("empty_risk BETWEEN 0 AND 1").count() == scored.count() > 0
 
 
+def _reads_only_stored_rows(df) -> bool:
+    return "avail_records" not in df._jdf.queryExecution().toString()
+
+
+def test_models_deduplicate_the_history_once(spark):
+    folder = table_set("sf0.001")
+    assert _reads_only_stored_rows(jobs.empty_risk_classifier(spark, folder))
+
+
 @pytest.mark.parametrize("table_set_name", ["sf0.001", "odd"])
 def test_forecast_accuracy_matches_a_direct_computation(spark, table_set_name):
     import numpy as np
