@@ -39,6 +39,14 @@ HORIZON_DAYS = 2
 CANDIDATES = ["profile", "hour_profile", "blend", "recent_level"]
 
 
+def store_history(readings: DataFrame) -> DataFrame:
+    """What the forecast reads of the history, stored once with each station's readings together.
+
+    The forecast goes over the history several times, and each time would otherwise deduplicate it anew."""
+    history = readings.where(F.col("updated_at").isNotNull()).select("station_id", "updated_at", "bikes_available")
+    return Scratch(readings.sparkSession, "forecast").store(history.repartition("station_id"), "history", keep=True)
+
+
 def hourly_targets(readings: DataFrame) -> DataFrame:
     """Per (station, UTC hour of event time): the unrounded mean bike count, with its calendar parts."""
     return (
@@ -112,6 +120,10 @@ def choose_candidate(readings: DataFrame, targets: DataFrame, window_start: dt.d
 def forecast_last_days(readings: DataFrame) -> DataFrame:
     """Forecast the mean bike count of every station-hour on the last two dates with readings,
     using only readings before the first of those dates."""
+    return _forecast(store_history(readings))
+
+
+def _forecast(readings: DataFrame) -> DataFrame:
     targets = hourly_targets(readings)
     window = last_dates(targets, HORIZON_DAYS)
     if not window:

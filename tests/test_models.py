@@ -59,6 +59,7 @@ def _reads_only_stored_rows(df) -> bool:
 def test_models_deduplicate_the_history_once(spark):
     folder = table_set("sf0.001")
     assert _reads_only_stored_rows(jobs.empty_risk_classifier(spark, folder))
+    assert _reads_only_stored_rows(jobs.demand_forecast_model(spark, folder))
 
 
 @pytest.mark.parametrize("table_set_name", ["sf0.001", "odd"])
