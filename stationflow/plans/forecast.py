@@ -210,10 +210,11 @@ def forecast_accuracy(readings: DataFrame) -> DataFrame:
 
     Forecasts and observations meet on (station, hour): one row per station-hour on each
     side, so the join and the per-station-day aggregate are bounded by stations x 48 hours."""
-    observed = hourly_targets(readings).select("station_id", "hour_bucket", "day", "target")
+    history = store_history(readings)
+    observed = hourly_targets(history).select("station_id", "hour_bucket", "day", "target")
     err = F.col("predicted_bikes") - F.col("target")
     return (
-        forecast_last_days(readings)
+        _forecast(history)
         .join(observed, ["station_id", "hour_bucket"])
         .groupBy("station_id", "day")
         .agg(

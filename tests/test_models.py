@@ -62,6 +62,10 @@ def test_models_deduplicate_the_history_once(spark):
     assert _reads_only_stored_rows(jobs.demand_forecast_model(spark, folder))
 
 
+def test_accuracy_report_deduplicates_the_history_once(spark):
+    assert _reads_only_stored_rows(jobs.forecast_accuracy_report(spark, table_set("sf0.001")))
+
+
 @pytest.mark.parametrize("table_set_name", ["sf0.001", "odd"])
 def test_forecast_accuracy_matches_a_direct_computation(spark, table_set_name):
     import numpy as np
