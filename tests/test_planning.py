@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -45,6 +46,35 @@ def test_moves_leave_no_excess_beside_a_shortfall():
         assert (left * surplus >= 0).all() and not ((left > 0).any() and (left < 0).any())
 
 
+def test_moves_follow_the_order_of_all_pairs():
+    rng = np.random.default_rng(5)
+    for n in (2, 30, 300):
+        surplus, lat, lon = rng.integers(-9, 10, n), 48 + rng.integers(0, 40, n) / 100, 2 + rng.integers(0, 40, n) / 100
+        names = [f"s{k:03d}" for k in range(n)]
+        phi, lam = np.radians(lat), np.radians(lon)
+        a = np.sin((phi - phi[:, None]) / 2) ** 2 + np.cos(phi[:, None]) * np.cos(phi) * np.sin((lam - lam[:, None]) / 2) ** 2
+        metres = 2 * planning.EARTH_RADIUS_M * np.arcsin(np.sqrt(a))
+        left, expected = surplus.copy(), []
+        for distance, giver, receiver in sorted((metres[g, r], g, r) for g in np.flatnonzero(surplus > 0) for r in np.flatnonzero(surplus < 0)):
+            if (moved := min(left[giver], -left[receiver])) > 0:
+                left[giver] -= moved
+                left[receiver] += moved
+                expected.append((names[giver], names[receiver], moved))
+        assert [move[:3] for move in planning.serve_pairs(names, surplus, lat, lon)] == expected
+
+
+def test_moves_of_a_large_district_hold_no_matrix_of_pairs():
+    n = 6000
+    rng = np.random.default_rng(6)
+    surplus = np.where(np.arange(n) % 2, 3, -3)
+    tracemalloc.start()
+    moves = list(planning.serve_pairs([str(k) for k in range(n)], surplus, 48 + rng.random(n) / 10, 2 + rng.random(n) / 10))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(move[2] for move in moves) == 3 * n // 2
+    assert peak < 40e6  # one number for each pair takes 72 MB
+
+
 def test_local_hours_around_the_change_of_clocks(spark):
     times = ["2026-03-29 00:10", "2026-03-29 01:10", "2026-10-25 00:10", "2026-10-25 01:10"]
     mart = spark.createDataFrame([("S", ts(t), 1) for t in times] + [("S", None, 1)], "station_id string, hour_bucket timestamp, n int")
