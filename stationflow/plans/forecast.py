@@ -187,10 +187,8 @@ def empty_risk(stg: DataFrame, stations: DataFrame) -> DataFrame:
     train = data.where((F.col("ingested_at") <= split) & F.col("label").isNotNull())
     if train.isEmpty():
         return data.select(*keys, F.lit(None).cast("double").alias("empty_risk"), *outcome)
-    # Equal examples count as one with their number as weight, which teaches the same with less to keep in memory.
-    examples = train.groupBy("label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    examples = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(examples)
-    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.001).fit(examples)
+    examples = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(train).select("label", "features")
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(examples)
     return data.select(*keys, _probability(model.coefficients.toArray(), model.intercept).alias("empty_risk"), *outcome)
 
 
