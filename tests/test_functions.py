@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import exact_stddev_rounded, hour_of_day, instant, iso_utc_text, json_integer, oui_flag, weekday_sunday0
 from stationflow.operators.quality import accepted_values, run_checks, unique
+from stationflow.session import configure
 
 
 def test_offsets_are_honoured_and_time_parts_use_utc(spark):
@@ -78,3 +79,15 @@ def test_local_addresses_open_in_every_form(tmp_path):
     for address in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}"):
         fs, path = arrow_filesystem(address)
         assert path == str(tmp_path) and fs.get_file_info(path).is_file is False
+
+
+@pytest.mark.parametrize("given, used", [("128m", 32 << 20), ("16m", 16 << 20)])
+def test_jobs_limit_what_one_task_reads(spark, given, used):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, given)
+        configure(spark)
+        assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() == used
+    finally:
+        spark.conf.set(key, before)
