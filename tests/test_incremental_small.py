@@ -5,6 +5,8 @@ Station codes, names and districts are made up for the test.  Times are UTC.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +133,31 @@ def test_backfill_empties_a_day_without_readings(spark, scratch):
     rebuilt = backfill_hours(spark, left, stations, path, "2026-03-02 00:00:00", "2026-03-03 00:00:00", f"{scratch}/staging")
     assert rebuilt.count() == 0
     assert [str(r.day) for r in tables.read(spark, path).collect()] == ["2026-03-01"]
+
+
+def test_a_batch_leaves_the_files_of_earlier_ones(spark, scratch):
+    """A second batch adds a station to an hour that is stored already, and moves a reading of the first out of another."""
+    avail = [
+        avail_frame(spark, [reading(E1, A1, "2026-03-01 10:05", k, s, 3, due=DUE.format("09:40")) for k, s in enumerate(["S1", "S2"])]),
+        avail_frame(
+            spark,
+            [
+                reading(E2, A2, "2026-03-02 11:05", 0, "S3", 5, due=DUE.format("09:50")),
+                reading(E1, A1, "2026-03-02 11:05", 0, "S1", 4, due=DUE.format("10:00")),
+            ],
+        ),
+    ]
+    stations = station_frame(spark, [])
+    mart = IncrementalHourlyMart(spark, f"{scratch}/mart")
+
+    def files() -> dict:
+        found = [p for p in Path(scratch, "mart").rglob("*.parquet") if not {"stations", "districts"} & set(p.parts)]
+        return {p: p.stat().st_mtime_ns for p in found}
+
+    mart.process(1, avail[0], stations)
+    first = files()
+    mart.process(2, avail[1], stations)
+    assert first.items() <= files().items()
+    both = avail[0].union(avail[1])
+    expected = marts.mart_station_availability(staging.stg_availability(both), staging.stg_stations(stations, both))
+    assert_same_rows(mart.current().toPandas(), expected.toPandas())
