@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from stationflow import jobs
@@ -106,6 +108,17 @@ def test_a_late_file_moves_status_and_alerts(spark, scratch):
     assert job.current_alerts().count() == 2
 
 
+def test_status_stream_keeps_only_the_counts_of_readings(spark, scratch):
+    """Names and positions are kept once per station, not with every made-up reading."""
+    stations = staging.stg_stations(station_frame(spark, []), avail_frame(spark, []))
+    job = StationStatusStream(spark, f"{scratch}/in", stations, scratch, stations.schema)
+    runs = [f"2026-03-01T{hour:02d}:00:00+00:00" for hour in range(3)]
+    job.process(avail_frame(spark, [reading(run, "a.json", "2026-03-01 05:00", k, "S1", k, due=run) for k, run in enumerate(runs)]), 0)
+    stored = [spark.read.parquet(str(folder)) for folder in Path(scratch).iterdir() if folder.name != "latest"]
+    assert stored and not any("station_name" in table.columns for table in stored)
+    assert [r.station_name for r in job.latest.current().collect()] == ["Reading S1"]
+
+
 class _Pages:
     """A made-up feed of ``n`` availability records."""
 
