@@ -91,3 +91,15 @@ def test_jobs_limit_what_one_task_reads(spark, given, used):
         assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() == used
     finally:
         spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("given, used", [("64m", 16 << 20), ("8m", 8 << 20)])
+def test_jobs_limit_what_shuffled_parts_are_joined_to(spark, given, used):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, given)
+        configure(spark)
+        assert spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key)) == used
+    finally:
+        spark.conf.set(key, before)
