@@ -76,6 +76,29 @@ def test_mart_refresh_stream_equals_batch(spark, scratch):
     assert_same_rows(job.relation("mart_demand_forecast").toPandas(), jobs.mart_demand_forecast(spark, folder).toPandas())
 
 
+def test_mart_refresh_stages_again_only_runs_with_new_records(spark, scratch):
+    """Made-up readings: a late copy replaces one of its run, and a batch after a return to an older release misses none."""
+    schema = avail_frame(spark, []).schema
+    job = StreamingMartRefresh(spark, f"{scratch}/log", scratch, schema, station_frame(spark, []).schema)
+    file = "raw/availability/a.json"
+    runs = ["2026-03-01T01:00:00+00:00", "2026-03-01T02:00:00+00:00", "2026-03-01T01:00:00+00:00", None, "2026-03-01T03:00:00+00:00"]
+    rows, staged = [], []
+    stage = staging.stg_availability
+    try:
+        staging.stg_availability = lambda records: staged.append(records) or stage(records)
+        for k, run in enumerate(runs):
+            if k == 4:
+                job.store.switch(job.store.live() - 1)
+            rows.append(reading(run, file, f"2026-03-02 0{k}:00", 0, "S1", k, due="2026-03-01T01:00:00+00:00"))
+            for _ in range(2 if k == 1 else 1):  # one batch is replayed
+                job.process(avail_frame(spark, rows[-1:]), k)
+                if k == 1:
+                    assert staged[-1].count() == 1
+                assert_same_rows(job.relation("stg_availability").toPandas(), stage(avail_frame(spark, rows)).toPandas())
+    finally:
+        staging.stg_availability = stage
+
+
 def test_status_and_alerts_stream_equal_batch(spark, scratch):
     folder = table_set("sf0.001")
     avail = avail_records(spark, folder)
